@@ -40,6 +40,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input with fewer partitions than the cluster has cores.
+
+    A large table already arrives in many splits and is left alone, so no
+    shuffle is added at scale; a small table stored as one row group would
+    otherwise run its text work in a single task.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def stream_source(tables_dir: str, name: str) -> tuple[str, str | None]:
     """Folder and file filter that make one stored table a file stream source.
 
@@ -60,7 +75,8 @@ class TableSet:
         self.tables_dir = tables_dir
 
     def read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, name)
+        df = read_table(self.spark, self.tables_dir, name)
+        return spread(df) if name in SCHEMAS else df
 
     @property
     def post_log(self) -> DataFrame:
