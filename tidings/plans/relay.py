@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidings.functions.text import split_tokens
 from tidings.operators.aggregates import fill_region_grid, polarity_totals
+from tidings.operators.dictionaries import Lexicon, Topics
 from tidings.operators.posts import region_column
 from tidings.operators.sentiment import polarity, with_compound
 from tidings.session import run_folder
@@ -34,19 +35,23 @@ def decode_region_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_tags(lines).select("line_id", "text", "region")
 
 
-def scored_lines(lines: DataFrame, tables: TableSet, known_regions_only: bool = True) -> DataFrame:
-    """Tagged lines with a topic, scored on their text only (never the tag)."""
+def scored_lines(lines: DataFrame, topics: Topics, lexicon: Lexicon, region_codes: list[str] | None) -> DataFrame:
+    """Tagged lines with a topic, scored on their text only (never the tag).
+
+    With ``region_codes`` only lines tagged with one of those codes count.
+    """
     decoded = decode_tags(lines).filter(F.col("region").isNotNull())
-    if known_regions_only:
-        decoded = decoded.filter(F.col("region").isin(tables.regions.codes))
+    if region_codes is not None:
+        decoded = decoded.filter(F.col("region").isin(region_codes))
     tokens = decoded.select("region", split_tokens(F.col("text")).alias("tokens"))
-    classified = tokens.withColumn("topic", tables.topics.topic_of(F.col("tokens"))).filter(F.col("topic").isNotNull())
-    scored = with_compound(classified, "tokens", tables.lexicon)
+    classified = tokens.withColumn("topic", topics.topic_of(F.col("tokens"))).filter(F.col("topic").isNotNull())
+    scored = with_compound(classified, "tokens", lexicon)
     return scored.select("region", "topic", polarity(F.col("compound")).alias("polarity"))
 
 
 def line_totals(lines: DataFrame, tables: TableSet, known_regions_only: bool = True) -> DataFrame:
-    return polarity_totals(scored_lines(lines, tables, known_regions_only), ["region", "topic"])
+    codes = tables.regions.codes if known_regions_only else None
+    return polarity_totals(scored_lines(lines, tables.topics, tables.lexicon, codes), ["region", "topic"])
 
 
 def fill_region_grid_report(spark: SparkSession, tables_dir: str) -> DataFrame:
