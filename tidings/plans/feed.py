@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.operators.posts import region_column
+from tidings.plans.sql_common import FEED_DECODED, scored_over
 from tidings.session import run_folder
 from tidings.sources import feed as feed_ops
 from tidings.sources.relay import encode_line, write_lines
@@ -59,3 +60,27 @@ def regional_feed_relay(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = run_folder(spark, "regional_feed_relay")
     write_lines(lines, path)
     return lines
+
+
+# Relational statements of the feed jobs, in DuckDB SQL.
+PARSE_POSTS_SQL = "SELECT seq, post_id, text, lang, user_location FROM (" + FEED_DECODED + ") WHERE accepted"
+
+DROP_MALFORMED_SQL = "SELECT seq, value FROM (" + FEED_DECODED + ") WHERE NOT accepted"
+
+FEED_INGEST_SQL = ("SELECT DISTINCT seq, post_id, text, lang, user_location, received_at FROM ("
+                   + FEED_DECODED + ") WHERE accepted")
+
+_CLEAN = ("regexp_replace(regexp_replace(text, '[^A-Za-z#\\[" + "\\x{09}-\\x{0D}\\x{1C}-\\x{20}\\x{85}\\x{A0}\\x{1680}"
+          "\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]', '', 'g'), "
+          "'[\\x{09}-\\x{0D}\\x{1C}-\\x{20}\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}"
+          "\\x{205F}\\x{3000}]+', ' ', 'g')")
+
+NATIONAL_FEED_RELAY_SQL = ("SELECT seq, " + _CLEAN + " AS line FROM (" + FEED_DECODED
+                           + ") WHERE accepted AND lang = 'en'")
+
+REGIONAL_FEED_RELAY_SQL = scored_over(
+    "SELECT seq AS post_id, received_at AS ts, text, lang, user_location, CAST(NULL AS VARCHAR) AS tag FROM ("
+    + FEED_DECODED + ") WHERE accepted AND lang = 'en' AND user_location IS NOT NULL") + """
+SELECT b.post_id AS seq, r.region, b.clean || ' [' || r.region || ']' AS line
+FROM base b JOIN post_region r ON b.rid = r.rid
+"""

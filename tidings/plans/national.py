@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidings.functions.numbers import shortest_decimal
 from tidings.operators.aggregates import fill_topics, polarity_totals, with_mean
 from tidings.operators.posts import scored_posts
+from tidings.plans.sql_common import NATIONAL_TEMPLATE, SCORED_POSTS_SQL
 from tidings.sources.tables import TableSet
 
 
@@ -62,3 +63,33 @@ def national_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = TableSet(spark, tables_dir)
     filled = fill_topics(national_totals(tables), tables.topics)
     return national_payload_frame(filled, [(t.topic, t.field) for t in tables.topics.topics])
+
+
+# Relational statements of the national queries, in DuckDB SQL.
+TOPIC_TOTALS_SQL = SCORED_POSTS_SQL + """
+SELECT topic, sum(polarity)::BIGINT AS polarity_sum, count(*)::BIGINT AS n_posts FROM enriched GROUP BY topic
+"""
+
+MEAN_SENTIMENT_SQL = SCORED_POSTS_SQL + """
+SELECT topic, sum(polarity)::DOUBLE / count(*) AS sentiment FROM enriched GROUP BY topic
+"""
+
+FILL_TOPICS_SQL = SCORED_POSTS_SQL + """
+, totals AS (SELECT topic, sum(polarity)::DOUBLE / count(*) AS sentiment FROM enriched GROUP BY topic)
+SELECT tl.topic, coalesce(t.sentiment, 0.0) AS sentiment FROM topic_list tl LEFT JOIN totals t ON t.topic = tl.topic
+"""
+
+NATIONAL_SENTIMENT_SQL = SCORED_POSTS_SQL + NATIONAL_TEMPLATE.format(rows="enriched")
+
+CORRECTED_NATIONAL_SENTIMENT_SQL = SCORED_POSTS_SQL + NATIONAL_TEMPLATE.format(rows="enriched_corrected")
+
+SQL_VIEW_SQL = MEAN_SENTIMENT_SQL + " ORDER BY topic"
+
+NATIONAL_PAYLOAD_SQL = SCORED_POSTS_SQL + """
+, totals AS (SELECT topic, sum(polarity)::DOUBLE / count(*) AS sentiment FROM enriched GROUP BY topic),
+filled AS (SELECT tl.field, coalesce(t.sentiment, 0.0) AS sentiment FROM topic_list tl LEFT JOIN totals t ON t.topic = tl.topic)
+SELECT max(CASE WHEN field = 'tidewater' THEN sentiment::VARCHAR END) AS tidewater,
+       max(CASE WHEN field = 'granite' THEN sentiment::VARCHAR END) AS granite,
+       max(CASE WHEN field = 'meadow' THEN sentiment::VARCHAR END) AS meadow
+FROM filled
+"""

@@ -14,6 +14,7 @@ from tidings.functions.text import tokenize as tokenize_column
 from tidings.operators import posts as ops
 from tidings.operators.sentiment import polarity as polarity_column
 from tidings.operators.sentiment import with_compound
+from tidings.plans.sql_common import SCORED_POSTS_SQL
 from tidings.session import run_folder
 from tidings.sources.tables import TableSet
 
@@ -132,3 +133,65 @@ def enrich_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = TableSet(spark, tables_dir)
     stored = write_enriched(tables, run_folder(spark, "enriched_posts"))
     return stored.select("post_id", "ts", "topic", "region", "compound", "polarity")
+
+
+# Relational statements of the per-post views, in DuckDB SQL over the data set's tables.
+CLEAN_TEXT_SQL = SCORED_POSTS_SQL + "SELECT post_id, clean FROM base"
+
+NORMALIZE_LOCATION_SQL = SCORED_POSTS_SQL + "SELECT post_id, location_norm FROM base"
+
+TOKENIZE_SQL = SCORED_POSTS_SQL + """
+SELECT b.post_id, CASE WHEN b.clean IS NULL THEN NULL ELSE coalesce(t.toks, []::VARCHAR[]) END AS tokens
+FROM base b LEFT JOIN token_lists t ON b.rid = t.rid
+"""
+
+LANGUAGE_FILTER_SQL = "SELECT post_id, ts, text, lang FROM post_log WHERE lang = 'en'"
+
+KEYWORD_FILTER_SQL = SCORED_POSTS_SQL + """
+SELECT b.post_id, b.text FROM base b WHERE b.text IS NOT NULL AND b.rid IN (SELECT rid FROM word_match)
+"""
+
+CLASSIFY_TOPIC_SQL = SCORED_POSTS_SQL + "SELECT b.post_id, t.topic FROM base b LEFT JOIN post_topic t ON b.rid = t.rid"
+
+CORRECTED_CLASSIFY_TOPIC_SQL = SCORED_POSTS_SQL + """
+SELECT b.post_id, t.topic FROM base b LEFT JOIN post_topic_corrected t ON b.rid = t.rid
+"""
+
+REGION_GATE_SQL = SCORED_POSTS_SQL + """
+SELECT post_id, location_norm FROM base
+WHERE location_norm IS NOT NULL
+  AND EXISTS (SELECT 1 FROM gate_fragments g WHERE position(g.fragment IN base.location_norm) > 0)
+"""
+
+RESOLVE_REGION_SQL = SCORED_POSTS_SQL + "SELECT b.post_id, r.region FROM base b LEFT JOIN post_region r ON b.rid = r.rid"
+
+CORRECTED_RESOLVE_REGION_SQL = SCORED_POSTS_SQL + """
+SELECT b.post_id, r.region FROM base b LEFT JOIN post_region_ungated r ON b.rid = r.rid
+"""
+
+LOCATED_FILTER_SQL = SCORED_POSTS_SQL + "SELECT b.post_id, r.region FROM base b JOIN post_region r ON b.rid = r.rid"
+
+SCORE_SENTIMENT_SQL = SCORED_POSTS_SQL + "SELECT post_id, compound FROM scored"
+
+POLARITY_SQL = SCORED_POSTS_SQL + "SELECT post_id, compound, polarity FROM polarized WHERE text IS NOT NULL"
+
+ENRICH_POSTS_SQL = SCORED_POSTS_SQL + "SELECT post_id, ts, topic, region, compound, polarity FROM enriched"
+
+TRACK_FILTER_SQL = """
+WITH entries AS (
+    SELECT DISTINCT regexp_extract_all(lower(term), '#?[a-z0-9_]+') AS words FROM topic_terms
+),
+posts AS (
+    SELECT row_number() OVER () AS rid, post_id, text,
+           regexp_extract_all(lower(text), '#?[a-z0-9_]+') AS words,
+           list_transform(regexp_extract_all(lower(text), '#?[a-z0-9_]+'), lambda w: regexp_replace(w, '^#', '')) AS bare
+    FROM post_log WHERE text IS NOT NULL
+)
+SELECT p.post_id, p.text FROM posts p
+WHERE EXISTS (
+    SELECT 1 FROM entries e
+    WHERE len(e.words) > 0
+      AND list_bool_and(list_transform(e.words, lambda w:
+              CASE WHEN starts_with(w, '#') THEN list_contains(p.words, w) ELSE list_contains(p.bare, w) END))
+)
+"""

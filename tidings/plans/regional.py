@@ -11,6 +11,7 @@ from tidings.operators.aggregates import (composite_label, fill_region_grid, mea
 from tidings.operators.dictionaries import Regions, Topics
 from tidings.operators.posts import scored_posts
 from tidings.plans.national import national_totals
+from tidings.plans.sql_common import GRID_TEMPLATE, SCORED_POSTS_SQL
 from tidings.sources.tables import TableSet
 
 
@@ -113,3 +114,55 @@ def regional_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = TableSet(spark, tables_dir)
     grid = fill_region_grid(regional_totals(tables), tables.regions, tables.topics)
     return regional_payload_frame(grid)
+
+
+# Relational statements of the regional queries, in DuckDB SQL.
+REGION_TOPIC_TOTALS_SQL = SCORED_POSTS_SQL + """
+SELECT region, topic, sum(polarity)::BIGINT AS polarity_sum, count(*)::BIGINT AS n_posts
+FROM enriched WHERE region IS NOT NULL GROUP BY region, topic
+"""
+
+_REGIONAL_GRID = SCORED_POSTS_SQL + GRID_TEMPLATE.format(
+    cells="SELECT region, topic, polarity FROM enriched WHERE region IS NOT NULL")
+
+_CORRECTED_GRID = SCORED_POSTS_SQL + GRID_TEMPLATE.format(
+    cells="SELECT region, topic, polarity FROM enriched_corrected WHERE region IS NOT NULL")
+
+REGIONAL_SENTIMENT_SQL = _REGIONAL_GRID + """
+SELECT g.region, g.topic, g.polarity_sum, g.n_posts, g.sentiment, l.leader
+FROM grid g JOIN leaders l ON g.region = l.region
+"""
+
+CORRECTED_REGIONAL_SENTIMENT_SQL = _CORRECTED_GRID + """
+SELECT g.region, g.topic, g.polarity_sum, g.n_posts, g.sentiment, l.leader
+FROM grid g JOIN leaders l ON g.region = l.region
+"""
+
+PIVOT_TOPICS_SQL = _REGIONAL_GRID + """
+SELECT region,
+       max(CASE WHEN topic = 'Tidewater' THEN sentiment END) AS Tidewater,
+       max(CASE WHEN topic = 'Granite' THEN sentiment END) AS Granite,
+       max(CASE WHEN topic = 'Meadow' THEN sentiment END) AS Meadow
+FROM grid GROUP BY region
+"""
+
+REGION_LEADER_SQL = _REGIONAL_GRID + "SELECT region, leader, leader_code FROM leaders"
+
+REGION_MAP_TABLE_SQL = _REGIONAL_GRID + """
+SELECT rn.region, rn.name, l.leader, l.leader_code FROM region_names rn JOIN leaders l ON rn.region = l.region
+"""
+
+COMPOSITE_KEY_SQL = SCORED_POSTS_SQL + """
+SELECT DISTINCT region, topic, region || '_' || topic AS label FROM enriched WHERE region IS NOT NULL
+"""
+
+ORDERED_REPORT_SQL = SCORED_POSTS_SQL + """
+, totals AS (SELECT region || '_' || topic AS label, sum(polarity)::DOUBLE / count(*) AS sentiment
+             FROM enriched WHERE region IS NOT NULL GROUP BY region, topic)
+SELECT label, sentiment, (row_number() OVER (ORDER BY label))::INTEGER AS position FROM totals
+"""
+
+LOOKUP_SENTIMENT_SQL = SCORED_POSTS_SQL + """
+SELECT CAST(NULL AS VARCHAR) AS region, topic, sum(polarity)::DOUBLE / count(*) AS sentiment
+FROM enriched WHERE topic = 'Granite' GROUP BY topic
+"""

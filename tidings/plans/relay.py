@@ -10,6 +10,7 @@ from tidings.operators.aggregates import fill_region_grid, polarity_totals
 from tidings.operators.dictionaries import Lexicon, Topics
 from tidings.operators.posts import region_column
 from tidings.operators.sentiment import polarity, with_compound
+from tidings.plans.sql_common import GRID_TEMPLATE, RELAY_SOURCE, SCORED_POSTS_SQL, TAG_RE, scored_over
 from tidings.session import run_folder
 from tidings.sources.relay import decode_region_tag as decode_tags
 from tidings.sources.relay import encode_line, write_lines
@@ -59,3 +60,33 @@ def fill_region_grid_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = TableSet(spark, tables_dir)
     totals = line_totals(tables.relay_lines, tables, known_regions_only=False)
     return fill_region_grid(totals, tables.regions, tables.topics).select("region", "topic", "sentiment")
+
+
+# Relational statements of the relay jobs, in DuckDB SQL.
+DECODE_REGION_TAG_SQL = ("SELECT line_id, "
+                         "CASE WHEN regexp_matches(value, '" + TAG_RE + "') THEN regexp_extract(value, '" + TAG_RE
+                         + "', 1) ELSE value END AS text, "
+                         "CASE WHEN regexp_matches(value, '" + TAG_RE + "') THEN regexp_extract(value, '" + TAG_RE
+                         + "', 2) END AS region FROM relay_lines")
+
+ENCODE_LINES_SQL = SCORED_POSTS_SQL + """
+SELECT b.post_id, CASE WHEN r.region IS NULL THEN b.clean ELSE b.clean || ' [' || r.region || ']' END AS line
+FROM base b LEFT JOIN post_region r ON b.rid = r.rid WHERE b.text IS NOT NULL
+"""
+
+_RELAY_SCORED = scored_over(RELAY_SOURCE) + """
+, line_cells AS (
+    SELECT p.tag AS region, t.topic, p.polarity
+    FROM polarized p JOIN post_topic t ON p.rid = t.rid WHERE p.tag IS NOT NULL
+)
+"""
+
+REGIONAL_LINE_SENTIMENT_SQL = _RELAY_SCORED + """
+SELECT region, topic, sum(polarity)::BIGINT AS polarity_sum, count(*)::BIGINT AS n_posts,
+       sum(polarity)::DOUBLE / count(*) AS sentiment
+FROM line_cells WHERE region IN (SELECT region FROM region_names) GROUP BY region, topic
+"""
+
+FILL_REGION_GRID_SQL = _RELAY_SCORED + GRID_TEMPLATE.format(cells="SELECT region, topic, polarity FROM line_cells") + """
+SELECT region, topic, sentiment FROM grid
+"""

@@ -10,6 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidings.plans.feed import FEED_INGEST_SQL
+from tidings.plans.national import NATIONAL_SENTIMENT_SQL, TOPIC_TOTALS_SQL
+from tidings.plans.regional import REGION_TOPIC_TOTALS_SQL, REGIONAL_SENTIMENT_SQL
+from tidings.plans.sql_common import FEED_POSTS_SOURCE, GRID_TEMPLATE, NATIONAL_TEMPLATE, scored_over
 from tidings.session import run_folder
 from tidings.sources.tables import TableSet
 from tidings.streaming import sentiment as jobs
@@ -140,3 +144,23 @@ def feed_regional_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _national_or_empty(spark: SparkSession, tables: TableSet, snapshot_path: str) -> DataFrame:
     return latest_snapshot_rows(spark, snapshot_path).select("topic", "polarity_sum", "n_posts", "sentiment")
+
+
+# Relational statements of the streams' final results, in DuckDB SQL.  Any
+# split into micro-batches ends at these; the snapshot table as a whole
+# depends on the split and has no fixed statement.
+NATIONAL_SENTIMENT_STREAM_SQL = NATIONAL_SENTIMENT_SQL
+REGIONAL_SENTIMENT_STREAM_SQL = REGIONAL_SENTIMENT_SQL
+STREAM_TOPIC_TOTALS_SQL = TOPIC_TOTALS_SQL
+STREAM_REGION_TOTALS_SQL = REGION_TOPIC_TOTALS_SQL
+STREAM_CHECKPOINT_SQL = TOPIC_TOTALS_SQL
+STREAM_LINES_SQL = "SELECT line_id, value FROM relay_lines"
+FEED_INGEST_STREAM_SQL = FEED_INGEST_SQL
+
+FEED_NATIONAL_SENTIMENT_SQL = scored_over(FEED_POSTS_SOURCE) + NATIONAL_TEMPLATE.format(rows="enriched")
+
+FEED_REGIONAL_SENTIMENT_SQL = scored_over(FEED_POSTS_SOURCE) + GRID_TEMPLATE.format(
+    cells="SELECT region, topic, polarity FROM enriched WHERE region IS NOT NULL") + """
+SELECT g.region, g.topic, g.polarity_sum, g.n_posts, g.sentiment, l.leader
+FROM grid g JOIN leaders l ON g.region = l.region
+"""
