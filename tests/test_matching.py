@@ -84,7 +84,7 @@ def test_keyword_filter_and_track_filter(spark):
 @given(st.dictionaries(st.text(alphabet="ab#'\\[", min_size=1, max_size=6), st.integers(0, 100), max_size=60),
        st.lists(st.text(alphabet="ab#'\\[", min_size=0, max_size=6), max_size=20))
 def test_literal_lookup_agrees_with_a_dict(spark, mapping, probes):
-    lookup = LiteralLookup(spark, [(k, str(v)) for k, v in sorted(mapping.items())], "int")
+    lookup = LiteralLookup(spark, sorted(mapping.items()), "int")
     keys = probes + list(mapping)
     df = spark.createDataFrame([(k,) for k in keys] or [("",)], "k string")
     got = {r["k"]: r["v"] for r in df.select("k", lookup.get(F.col("k")).alias("v")).collect()}

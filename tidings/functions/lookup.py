@@ -2,13 +2,17 @@
 
 A Spark map is searched linearly, so one large map literal costs one string
 comparison per entry for every token.  Instead the entries are spread over
-hash buckets: an array of small maps indexed by ``pmod(hash(key), B)``.  Each
+hash buckets: an array of small maps indexed by ``pmod(crc32(key), B)``.
+CRC-32 of the UTF-8 bytes is the same in Spark and in Python's ``zlib``, so
+the buckets are laid out on the driver without running a job.  Each
 token costs one hash and a comparison or two, the lookup runs inside the
 executor JVM, needs no join or shuffle, and works the same on a stream.
 """
 
 from __future__ import annotations
 
+import json
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, SparkSession
@@ -20,10 +24,6 @@ def sql_string(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def sql_double(value: float) -> str:
-    return f"CAST({sql_string(repr(float(value)))} AS DOUBLE)"
-
-
 def _bucket_count(n: int) -> int:
     size = 1
     while size < n:
@@ -31,45 +31,46 @@ def _bucket_count(n: int) -> int:
     return size
 
 
-def _bucket_ids(spark: SparkSession, keys: Sequence[str], buckets: int) -> list[int]:
-    """Spark's own ``pmod(hash(key), buckets)`` for each key, in order."""
-    df = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "i int, k string")
-    rows = df.select("i", F.pmod(F.hash("k"), F.lit(buckets)).alias("b")).collect()
-    by_index = {r["i"]: r["b"] for r in rows}
-    return [by_index[i] for i in range(len(keys))]
+def bucket_of(key: str, buckets: int) -> int:
+    """The bucket of ``key``: CRC-32 of its UTF-8 bytes modulo ``buckets``."""
+    return zlib.crc32(key.encode("utf-8")) % buckets
+
+
+def bucket_column(key: Column, buckets: int) -> Column:
+    """The same bucket computed by Spark for a string column."""
+    return F.pmod(F.crc32(F.encode(key, "UTF-8")), F.lit(buckets))
 
 
 class LiteralLookup:
-    """Key to value lookup built from ``(key, value_sql)`` pairs.
+    """Key to value lookup built from ``(key, value)`` pairs.
 
-    ``value_type`` is the SQL type of the values, e.g. ``struct<p:int,t:string>``.
+    ``value_type`` is the SQL type of the values, e.g. ``struct<p:int,t:string>``;
+    values are plain Python data of that shape (dicts for structs).  The bucket
+    array travels in the plan as one JSON string that the optimizer folds into
+    a single literal, so the plan stays small however many entries there are.
     """
 
-    def __init__(self, spark: SparkSession, entries: Sequence[tuple[str, str]], value_type: str):
+    def __init__(self, spark: SparkSession, entries: Sequence[tuple[str, object]], value_type: str):
         self.value_type = value_type
         self.size = len(entries)
         keys = [k for k, _ in entries]
         if len(set(keys)) != len(keys):
             raise ValueError("lookup keys must be unique")
         self.buckets = _bucket_count(max(1, len(entries) // 2)) if entries else 1
-        ids = _bucket_ids(spark, keys, self.buckets) if entries else []
-        grouped: list[list[tuple[str, str]]] = [[] for _ in range(self.buckets)]
-        for (key, value), b in zip(entries, ids):
-            grouped[b].append((key, value))
-        map_type = f"map<string,{value_type}>"
-        parts = []
-        for bucket in grouped:
-            if bucket:
-                pairs = ", ".join(f"{sql_string(k)}, {v}" for k, v in bucket)
-                parts.append(f"CAST(map({pairs}) AS {map_type})")
-            else:
-                parts.append(f"CAST(map() AS {map_type})")
-        self._sql = "array(" + ", ".join(parts) + ")"
+        grouped: list[dict[str, object]] = [{} for _ in range(self.buckets)]
+        for key, value in entries:
+            grouped[bucket_of(key, self.buckets)][key] = value
+        self._json = json.dumps(grouped, allow_nan=False)
+        self._type = f"array<map<string,{value_type}>>"
+        self._table: Column | None = None
 
     def table(self) -> Column:
-        return F.expr(self._sql)
+        """The bucket array as one literal expression, built once per lookup."""
+        if self._table is None:
+            self._table = F.from_json(F.lit(self._json), self._type)
+        return self._table
 
     def get(self, key: Column) -> Column:
         """The value for ``key``, or null when absent (also for a null key)."""
-        bucket = F.get(self.table(), F.pmod(F.hash(key), F.lit(self.buckets)))
+        bucket = F.get(self.table(), bucket_column(key, self.buckets).cast("int"))
         return F.try_element_at(bucket, key)

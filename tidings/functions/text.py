@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 # U+2028, U+2029, U+202F, U+205F, U+3000.
 WHITESPACE_CLASS = r"\x09-\x0D\x1C-\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 
-_NOT_POST_CHAR = "[^A-Za-z#\\[" + WHITESPACE_CLASS + "]"
-_NOT_LOCATION_CHAR = "[^A-Za-z\\[" + WHITESPACE_CLASS + "]"
+# Runs of the characters that survive cleaning.  Deleting every other
+# character is the same as concatenating these runs, and extracting them is
+# several times faster in the JVM than replacing a negated class.
+_POST_RUN = "[A-Za-z#\\[" + WHITESPACE_CLASS + "]+"
+_LOCATION_RUN = "[A-Za-z\\[" + WHITESPACE_CLASS + "]+"
 _WHITESPACE_RUN = "[" + WHITESPACE_CLASS + "]+"
 
 # A tracked word: an optional hash followed by letters, digits or underscores.
@@ -28,19 +31,22 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _kept(text: Column, run_pattern: str) -> Column:
+    """The text with every character outside the run pattern's class deleted."""
+    return F.array_join(F.regexp_extract_all(text, F.lit(run_pattern), 0), "")
+
+
 def clean_text(text: Column | str) -> Column:
     """Keep ASCII letters, ``#``, ``[`` and whitespace; collapse whitespace runs to one space.
 
     Case is kept and the result is not trimmed.  Null stays null.
     """
-    kept = F.regexp_replace(_col(text), _NOT_POST_CHAR, "")
-    return F.regexp_replace(kept, _WHITESPACE_RUN, " ")
+    return F.regexp_replace(_kept(_col(text), _POST_RUN), _WHITESPACE_RUN, " ")
 
 
 def normalize_location(location: Column | str) -> Column:
     """Like :func:`clean_text` but also deletes ``#`` and lower-cases."""
-    kept = F.regexp_replace(_col(location), _NOT_LOCATION_CHAR, "")
-    return F.lower(F.regexp_replace(kept, _WHITESPACE_RUN, " "))
+    return F.lower(F.regexp_replace(_kept(_col(location), _LOCATION_RUN), _WHITESPACE_RUN, " "))
 
 
 def split_tokens(cleaned: Column | str) -> Column:
@@ -49,8 +55,12 @@ def split_tokens(cleaned: Column | str) -> Column:
 
 
 def tokenize(text: Column | str) -> Column:
-    """Tokens of a raw post: :func:`clean_text`, lower-cased, split at spaces."""
-    return split_tokens(clean_text(text))
+    """Tokens of a raw post: :func:`clean_text`, lower-cased, split at spaces.
+
+    Splitting the kept characters at whitespace runs gives the same tokens
+    without first collapsing the runs.
+    """
+    return F.array_remove(F.split(F.lower(_kept(_col(text), _POST_RUN)), _WHITESPACE_RUN), "")
 
 
 def location_tokens(location: Column | str) -> Column:

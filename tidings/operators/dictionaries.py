@@ -8,19 +8,20 @@ dictionary over its cap is refused rather than silently shipped to every task.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.functions.lookup import LiteralLookup, sql_double, sql_string
+from tidings.functions.lookup import LiteralLookup
 
 MAX_TOPICS = 1_000
-MAX_TERMS = 100_000
+MAX_TERMS = 50_000
 MAX_REGIONS = 10_000
-MAX_ALIASES = 100_000
+MAX_ALIASES = 50_000
 MAX_FRAGMENTS = 10_000
-MAX_LEXICON = 1_000_000
+MAX_LEXICON = 50_000
 
 # Lexicon kinds and their codes in the lookup table.
 KIND_CODES = {"word": 0, "booster": 1, "dampener": 2, "negator": 3}
@@ -69,7 +70,7 @@ class Topics:
         self.phrase_terms = phrases
         self._word_lookup = LiteralLookup(
             spark,
-            [(term, f"named_struct('p', {t.priority}, 't', {sql_string(t.topic)})") for term, t in sorted(best.items())],
+            [(term, {"p": t.priority, "t": t.topic}) for term, t in sorted(best.items())],
             "struct<p:int,t:string>",
         )
 
@@ -104,6 +105,14 @@ class Topics:
             expr = F.when(cond, hit) if expr is None else expr.when(cond, hit)
         return expr
 
+    def topic_matches(self, tokens: Column, corrected: bool = False) -> Column:
+        """The post's topic as an array of zero or one elements.
+
+        Exploding it keeps classified posts only, without a filter that the
+        optimizer would copy below the projection computing the tokens.
+        """
+        return F.array_compact(F.array(self.topic_of(tokens, corrected)))
+
     def topic_of(self, tokens: Column, corrected: bool = False) -> Column:
         """The one topic of a post, null when nothing matches or tokens are null."""
         best = self.best_word_match(tokens)
@@ -153,7 +162,7 @@ class Regions:
         self.fragments = [f for f in fragments if f is not None]
         self._alias_lookup = LiteralLookup(
             spark,
-            [(a, f"named_struct('p', {r.priority}, 'r', {sql_string(r.region)})") for a, r in sorted(best.items())],
+            [(a, {"p": r.priority, "r": r.region}) for a, r in sorted(best.items())],
             "struct<p:int,r:string>",
         )
 
@@ -194,8 +203,7 @@ class Lexicon:
                 continue
             if code == 0 and valence is None:
                 continue
-            v = sql_double(valence) if code == 0 else "CAST(NULL AS DOUBLE)"
-            rows.append((term, f"named_struct('k', {code}, 'v', {v})"))
+            rows.append((term, {"k": code, "v": float(valence) if code == 0 else None}))
         self.size = len(rows)
         self._lookup = LiteralLookup(spark, sorted(rows), "struct<k:int,v:double>")
 
@@ -203,22 +211,32 @@ class Lexicon:
         return self._lookup.get(token)
 
 
+def collect_all(*jobs: tuple[DataFrame, int, str]) -> list[list]:
+    """Collect several small dictionary tables concurrently, each under its row cap."""
+    if len(jobs) == 1:
+        return [collect_bounded(*jobs[0])]
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        return list(pool.map(lambda job: collect_bounded(*job), jobs))
+
+
 def load_topics(spark: SparkSession, topic_list: DataFrame, topic_terms: DataFrame) -> Topics:
-    topic_rows = collect_bounded(topic_list.select("topic", "priority", "tie_rank", "leader_code", "field"),
-                                 MAX_TOPICS, "topic_list")
-    term_rows = collect_bounded(topic_terms.select("term", "topic"), MAX_TERMS, "topic_terms")
+    topic_rows, term_rows = collect_all(
+        (topic_list.select("topic", "priority", "tie_rank", "leader_code", "field"), MAX_TOPICS, "topic_list"),
+        (topic_terms.select("term", "topic"), MAX_TERMS, "topic_terms"))
     topics = [Topic(r["topic"], r["priority"], r["tie_rank"], r["leader_code"], r["field"]) for r in topic_rows]
     return Topics(spark, topics, [(r["term"], r["topic"]) for r in term_rows])
 
 
 def load_regions(spark: SparkSession, region_names: DataFrame, region_aliases: DataFrame,
                  gate_fragments: DataFrame | None) -> Regions:
-    region_rows = collect_bounded(region_names.select("region", "name", "priority"), MAX_REGIONS, "region_names")
-    alias_rows = collect_bounded(region_aliases.select("alias", "region"), MAX_ALIASES, "region_aliases")
-    fragments = []
+    jobs = [(region_names.select("region", "name", "priority"), MAX_REGIONS, "region_names"),
+            (region_aliases.select("alias", "region"), MAX_ALIASES, "region_aliases")]
     if gate_fragments is not None:
-        frag_rows = collect_bounded(gate_fragments.select("fragment", "position"), MAX_FRAGMENTS, "gate_fragments")
-        fragments = [r["fragment"] for r in sorted(frag_rows, key=lambda r: (r["position"], r["fragment"]))]
+        jobs.append((gate_fragments.select("fragment", "position"), MAX_FRAGMENTS, "gate_fragments"))
+    region_rows, alias_rows, *rest = collect_all(*jobs)
+    fragments = []
+    if rest:
+        fragments = [r["fragment"] for r in sorted(rest[0], key=lambda r: (r["position"], r["fragment"]))]
     regions = [Region(r["region"], r["name"], r["priority"]) for r in region_rows]
     return Regions(spark, regions, [(r["alias"], r["region"]) for r in alias_rows], fragments)
 

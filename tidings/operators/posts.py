@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidings.functions.text import location_tokens, normalize_location, split_tokens, clean_text, track_words
+from tidings.functions.text import location_tokens, normalize_location, tokenize, track_words
 from tidings.operators.dictionaries import Lexicon, Regions, Topics
 from tidings.operators.sentiment import (DEFAULT_RULES, NEGATIVE_THRESHOLD, POSITIVE_THRESHOLD, ScoringRules,
                                          polarity, with_compound)
@@ -31,8 +31,7 @@ def topic_column(tokens: Column, topics: Topics, corrected: bool = False) -> Col
 
 def keyword_filter(df: DataFrame, topics: Topics, text_col: str = "text") -> DataFrame:
     """Rows with some single-word dictionary term equal to a whole token."""
-    tokens = split_tokens(clean_text(F.col(text_col)))
-    return df.filter(F.arrays_overlap(tokens, topics.word_term_array()))
+    return df.filter(F.arrays_overlap(tokenize(F.col(text_col)), topics.word_term_array()))
 
 
 def track_filter(df: DataFrame, entries: Sequence[str], text_col: str = "text") -> DataFrame:
@@ -83,8 +82,7 @@ def region_gate(df: DataFrame, regions: Regions, location_col: str = "user_locat
 
 def with_topic(df: DataFrame, topics: Topics, text_col: str = "text", corrected: bool = False,
                tokens_col: str = "tokens") -> DataFrame:
-    tokens = split_tokens(clean_text(F.col(text_col)))
-    return df.withColumn(tokens_col, tokens).withColumn("topic", topic_column(F.col(tokens_col), topics, corrected))
+    return df.withColumn(tokens_col, tokenize(F.col(text_col))).withColumn("topic", topic_column(F.col(tokens_col), topics, corrected))
 
 
 def scored_posts(posts: DataFrame, topics: Topics, lexicon: Lexicon, *, regions: Regions | None = None,
@@ -102,13 +100,15 @@ def scored_posts(posts: DataFrame, topics: Topics, lexicon: Lexicon, *, regions:
         df = language_filter(df, languages)
     df = df.filter(F.col("text").isNotNull())
     cols = [F.col(c) for c in keep]
-    cols.append(split_tokens(clean_text(F.col("text"))).alias("tokens"))
+    cols.append(tokenize(F.col("text")).alias("tokens"))
     if regions is not None:
         cols.append(region_column(F.col("user_location"), regions, gated=gated).alias("region"))
     df = df.select(*cols)
-    df = df.withColumn("topic", topic_column(F.col("tokens"), topics, corrected)).filter(F.col("topic").isNotNull())
+    keep_cols = [*keep, "tokens"] + (["region"] if regions is not None else [])
+    df = df.select(*keep_cols, F.explode(topics.topic_matches(F.col("tokens"), corrected)).alias("topic"))
     if require_region:
-        df = df.filter(F.col("region").isNotNull())
+        others = [c for c in df.columns if c != "region"]
+        df = df.select(*others, F.explode(F.array_compact(F.array(F.col("region")))).alias("region"))
     df = with_compound(df, "tokens", lexicon, rules=rules)
     df = df.withColumn("polarity", polarity(F.col("compound"), positive, negative))
     out = list(keep) + ["topic"] + (["region"] if regions is not None else []) + ["compound", "polarity"]

@@ -45,7 +45,7 @@ def scored_lines(lines: DataFrame, topics: Topics, lexicon: Lexicon, region_code
     if region_codes is not None:
         decoded = decoded.filter(F.col("region").isin(region_codes))
     tokens = decoded.select("region", split_tokens(F.col("text")).alias("tokens"))
-    classified = tokens.withColumn("topic", topics.topic_of(F.col("tokens"))).filter(F.col("topic").isNotNull())
+    classified = tokens.select("region", "tokens", F.explode(topics.topic_matches(F.col("tokens"))).alias("topic"))
     scored = with_compound(classified, "tokens", lexicon)
     return scored.select("region", "topic", polarity(F.col("compound")).alias("polarity"))
 

@@ -7,7 +7,7 @@ once per :class:`TableSet` and embedded in plans as literals.
 from __future__ import annotations
 
 import os
-from functools import cached_property
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +28,19 @@ SCHEMAS = {
 }
 
 
+DICTIONARY_TABLES = ("topic_list", "topic_terms", "region_names", "region_aliases", "gate_fragments", "lexicon")
+
+_DICTIONARY_CACHE: dict[tuple, tuple] = {}
+
+
+def modification_time(spark: SparkSession, path: str) -> int:
+    """Last modification time of a file or folder, through the Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getFileStatus(hpath).getModificationTime())
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -73,6 +86,7 @@ class TableSet:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
+        self._loaded: tuple[Topics, Regions, Lexicon] | None = None
 
     def read(self, name: str) -> DataFrame:
         df = read_table(self.spark, self.tables_dir, name)
@@ -94,15 +108,36 @@ class TableSet:
     def snapshots(self) -> DataFrame:
         return self.read("snapshots")
 
-    @cached_property
+    def _dictionaries(self) -> tuple[Topics, Regions, Lexicon]:
+        """Topics, regions and lexicon, read concurrently on first use (each is a few small jobs).
+
+        Loaded dictionaries are shared by every TableSet of the same session and
+        folder while the dictionary files stay unchanged.
+        """
+        if self._loaded is None:
+            key = (self.spark.sparkContext.applicationId, self.tables_dir.rstrip("/"),
+                   tuple(modification_time(self.spark, table_path(self.tables_dir, n)) for n in DICTIONARY_TABLES))
+            cached = _DICTIONARY_CACHE.get(key)
+            if cached is not None:
+                self._loaded = cached
+                return cached
+            with ThreadPoolExecutor(max_workers=3) as pool:
+                topics = pool.submit(load_topics, self.spark, self.read("topic_list"), self.read("topic_terms"))
+                regions = pool.submit(load_regions, self.spark, self.read("region_names"),
+                                      self.read("region_aliases"), self.read("gate_fragments"))
+                lexicon = pool.submit(load_lexicon, self.spark, self.read("lexicon"))
+                self._loaded = (topics.result(), regions.result(), lexicon.result())
+            _DICTIONARY_CACHE[key] = self._loaded
+        return self._loaded
+
+    @property
     def topics(self) -> Topics:
-        return load_topics(self.spark, self.read("topic_list"), self.read("topic_terms"))
+        return self._dictionaries()[0]
 
-    @cached_property
+    @property
     def regions(self) -> Regions:
-        return load_regions(self.spark, self.read("region_names"), self.read("region_aliases"),
-                            self.read("gate_fragments"))
+        return self._dictionaries()[1]
 
-    @cached_property
+    @property
     def lexicon(self) -> Lexicon:
-        return load_lexicon(self.spark, self.read("lexicon"))
+        return self._dictionaries()[2]

@@ -180,7 +180,7 @@ def start_feed_national(feed: DataFrame, topics: Topics, lexicon: Lexicon, *, ch
 
     lines = feed_lines(feed, None)
     tokens = lines.select(split_tokens(F.col("value")).alias("tokens"))
-    classified = tokens.withColumn("topic", topics.topic_of(F.col("tokens"))).filter(F.col("topic").isNotNull())
+    classified = tokens.select("tokens", F.explode(topics.topic_matches(F.col("tokens"))).alias("topic"))
     scored = with_compound(classified, "tokens", lexicon).select("topic", polarity(F.col("compound")).alias("polarity"))
     totals_query = start_totals_stream(scored, ["topic"], checkpoint=f"{checkpoint_root}/totals",
                                        snapshot_path=snapshot_path, report=national_report(topics), trigger=trigger)
