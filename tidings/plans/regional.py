@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidings.functions.numbers import shortest_decimal
-from tidings.operators.aggregates import (composite_label, fill_region_grid, mean_of, ordered_by_label,
-                                          pivot_by_topic, polarity_totals, region_leaders)
+from tidings.operators.aggregates import (composite_label, fill_region_grid, leader_choice, leader_columns, mean_of,
+                                          ordered_by_label, pivot_by_topic, polarity_totals, region_leaders)
 from tidings.operators.dictionaries import Regions, Topics
 from tidings.operators.posts import scored_posts
 from tidings.plans.national import national_totals
@@ -22,11 +22,16 @@ def regional_totals(tables: TableSet, corrected: bool = False) -> DataFrame:
 
 
 def grid_report(totals: DataFrame, regions: Regions, topics: Topics) -> DataFrame:
-    """Full grid with totals, mean and each region's leader repeated on its rows."""
+    """Full grid with totals, mean and each region's leader repeated on its rows.
+
+    The leader is a window over the grid's own rows (regions x topics), so the
+    totals are computed once rather than once for the cells and once for the leaders.
+    """
     grid = fill_region_grid(totals, regions, topics)
-    leaders = region_leaders(grid, topics).select("region", "leader")
-    return grid.join(leaders, "region", "left").select(
-        "region", "topic", "polarity_sum", "n_posts", "sentiment", "leader")
+    best = F.max(leader_choice(F.col("sentiment"), F.col("tie_rank"), F.col("topic"), F.col("leader_code"))).over(
+        Window.partitionBy("region"))
+    leader = leader_columns(best, topics.no_leader_code)[0]
+    return grid.select("region", "topic", "polarity_sum", "n_posts", "sentiment", leader)
 
 
 def region_topic_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ from tidings.operators.aggregates import polarity_totals
 log = logging.getLogger(__name__)
 
 DEFAULT_TRIGGER = {"processingTime": "2 seconds"}
+STATE_PARTITIONS = 4
 UNTIL_CAUGHT_UP = {"availableNow": True}
 
 Report = Callable[[DataFrame], DataFrame]
@@ -39,10 +40,13 @@ def publish_batch(report: Report, snapshot_path: str, payload: Payload | None =
     """The ``foreachBatch`` function that writes one snapshot per non-empty batch and delivers it."""
 
     def handle(totals: DataFrame, batch_id: int) -> None:
-        if totals.isEmpty():
-            return
-        snapshot = report(totals).withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
+        # The batch is read several times below; persisting it runs the
+        # micro-batch (scan, scoring, state update) once.
+        totals = totals.persist()
         try:
+            if totals.isEmpty():
+                return
+            snapshot = report(totals).withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
             (snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch_id").parquet(snapshot_path))
             if deliver is not None and payload is not None:
@@ -50,16 +54,22 @@ def publish_batch(report: Report, snapshot_path: str, payload: Payload | None =
                     deliver(batch_id, payload(snapshot.drop("batch_id")))
                 except Exception:
                     log.exception("delivery of snapshot %s failed; the stream goes on", batch_id)
-        finally:
             snapshot.unpersist()
+        finally:
+            totals.unpersist()
 
     return handle
 
 
 def start_totals_stream(scored: DataFrame, keys: Sequence[str], *, checkpoint: str, snapshot_path: str,
                         report: Report, payload: Payload | None = None, deliver: Delivery | None = None,
-                        trigger: dict | None = None, query_name: str | None = None) -> StreamingQuery:
-    """Start all-time polarity totals over ``scored`` (a stream with a ``polarity`` column)."""
+                        trigger: dict | None = None, query_name: str | None = None,
+                        state_partitions: int = STATE_PARTITIONS) -> StreamingQuery:
+    """Start all-time polarity totals over ``scored`` (a stream with a ``polarity`` column).
+
+    The totals state has at most regions x topics keys, so it is kept in a
+    few partitions; the count is fixed by the first run of a checkpoint.
+    """
     totals = polarity_totals(scored, keys)
     writer = (totals.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint)
@@ -67,7 +77,22 @@ def start_totals_stream(scored: DataFrame, keys: Sequence[str], *, checkpoint: s
               .trigger(**(trigger or DEFAULT_TRIGGER)))
     if query_name:
         writer = writer.queryName(query_name)
-    return writer.start()
+    return start_with_partitions(writer, scored.sparkSession, state_partitions)
+
+
+def start_with_partitions(writer, spark: SparkSession, partitions: int) -> StreamingQuery:
+    """Start a query whose stateful shuffles use ``partitions`` partitions.
+
+    A query takes its own copy of the session settings when it starts, so the
+    session's value is restored right after.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def read_snapshots(spark: SparkSession, snapshot_path: str) -> DataFrame:

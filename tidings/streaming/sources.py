@@ -20,6 +20,14 @@ def file_stream(spark: SparkSession, folder: str, schema: str, glob: str | None
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """One stored table read as a stream, with its declared schema."""
+    """One stored table read as a stream, with its declared schema.
+
+    A table stored as one file arrives as a single split per micro-batch, so
+    its rows are spread over the cluster's cores before the per-post work;
+    a table stored as a folder of files keeps the splits it has.
+    """
     folder, glob = stream_source(tables_dir, name)
-    return file_stream(spark, folder, SCHEMAS[name], glob=glob, max_files_per_trigger=max_files_per_trigger)
+    df = file_stream(spark, folder, SCHEMAS[name], glob=glob, max_files_per_trigger=max_files_per_trigger)
+    if glob is not None:
+        df = df.repartition(spark.sparkContext.defaultParallelism)
+    return df
