@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tidings.operators.aggregates import leader_choice, leader_columns
 from tidings.operators.dictionaries import Regions, Topics
+from tidings.session import run_folder
 
 TICKS_PER_BLOCK = 4096
 
@@ -43,14 +44,22 @@ def _count_name(topic_index: int) -> str:
 
 
 def per_tick_totals(scored: DataFrame, topics: Topics, tick_seconds: int, keys: Sequence[str] = ()) -> DataFrame:
-    """One row per (keys, tick) holding a polarity sum and count per topic."""
+    """One row per (keys, tick) holding a polarity sum and count per topic.
+
+    The result is written as a table in a fresh folder below the shared
+    folder and read back: both the tick bounds and the grid read it, the
+    posts are scored once, and the lineage is cut there.  Its size is bounded
+    by the grid, not by the number of posts.
+    """
     ticked = scored.withColumn("tick_us", tick_micros(F.col("ts"), tick_seconds))
     aggs = []
     for i, t in enumerate(topics.topics):
         is_topic = F.col("topic") == t.topic
         aggs.append(F.sum(F.when(is_topic, F.col("polarity")).otherwise(F.lit(0))).cast("bigint").alias(_sum_name(i)))
         aggs.append(F.sum(F.when(is_topic, F.lit(1)).otherwise(F.lit(0))).cast("bigint").alias(_count_name(i)))
-    return ticked.groupBy(*keys, "tick_us").agg(*aggs)
+    path = run_folder(scored.sparkSession, "tick_totals")
+    ticked.groupBy(*keys, "tick_us").agg(*aggs).write.mode("errorifexists").parquet(path)
+    return scored.sparkSession.read.parquet(path)
 
 
 def tick_bounds(per_tick: DataFrame) -> tuple[int, int] | None:
