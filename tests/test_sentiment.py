@@ -70,3 +70,19 @@ def test_polarity_thresholds(spark):
     df = spark.createDataFrame([(0.2001,), (0.2,), (-0.1,), (-0.1001,), (None,)], "c double")
     got = [r["p"] for r in df.select(polarity(F.col("c")).alias("p")).collect()]
     assert got == [1, 0, 0, -1, None]
+
+
+def test_joined_lexicon_scores_like_the_literal_one(spark):
+    from tidings.operators.dictionaries import load_lexicon
+    from tidings.functions.text import tokenize as tok
+
+    frame = spark.createDataFrame(TEST_LEXICON, "term string, valence double, kind string")
+    joined = load_lexicon(spark, frame, cap=3)
+    literal = load_lexicon(spark, frame)
+    assert not joined.is_literal and literal.is_literal
+    texts = ["is very good", "not good but bad", None, "", "zero", "is very good", "x y z", "good " * 40]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string").select(
+        "i", tok(F.col("text")).alias("tokens"))
+    a = {r["i"]: r["compound"] for r in with_compound(df, "tokens", joined).collect()}
+    b = {r["i"]: r["compound"] for r in with_compound(df, "tokens", literal).collect()}
+    assert a == b and len(a) == len(texts)

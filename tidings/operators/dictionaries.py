@@ -193,11 +193,22 @@ class Regions:
 
 
 class Lexicon:
-    """Sentiment lexicon: words with a valence, plus boosters, dampeners and negators."""
+    """Sentiment lexicon: words with a valence, plus boosters, dampeners and negators.
 
-    def __init__(self, spark: SparkSession, entries: list[tuple[str, float | None, str]]):
+    A lexicon within the row cap is embedded as a literal lookup.  A larger one
+    stays a DataFrame (``frame``: term, k, v) and tokens are scored by joining
+    against it instead; see :func:`tidings.operators.sentiment.with_compound`.
+    """
+
+    def __init__(self, spark: SparkSession, entries: list[tuple[str, float | None, str]] | None = None,
+                 frame: DataFrame | None = None):
+        self.frame = frame
+        self._lookup = None
+        if frame is not None:
+            self.size = None
+            return
         rows = []
-        for term, valence, kind in entries:
+        for term, valence, kind in entries or []:
             code = KIND_CODES.get(kind)
             if code is None or term is None:
                 continue
@@ -207,10 +218,24 @@ class Lexicon:
         self.size = len(rows)
         self._lookup = LiteralLookup(spark, sorted(rows), "struct<k:int,v:double>")
 
+    @property
+    def is_literal(self) -> bool:
+        return self._lookup is not None
+
     def entry(self, token: Column) -> Column:
+        if self._lookup is None:
+            raise ValueError("this lexicon is too large to embed; score with a join instead")
         return self._lookup.get(token)
 
 
+def lexicon_frame(lexicon: DataFrame) -> DataFrame:
+    """Lexicon rows as (term, k, v) with the kind codes of the literal lookup; invalid rows dropped."""
+    code = F.coalesce(*[F.when(F.col("kind") == kind, F.lit(c)) for kind, c in KIND_CODES.items()])
+    rows = lexicon.select("term", code.alias("k"), F.col("valence").cast("double").alias("v"))
+    rows = rows.filter(F.col("term").isNotNull() & F.col("k").isNotNull() & ((F.col("k") != 0) | F.col("v").isNotNull()))
+    return rows.select("term", "k", F.when(F.col("k") == 0, F.col("v")).alias("v")).dropDuplicates(["term"])
+
+
 def collect_all(*jobs: tuple[DataFrame, int, str]) -> list[list]:
     """Collect several small dictionary tables concurrently, each under its row cap."""
     if len(jobs) == 1:
@@ -241,6 +266,10 @@ def load_regions(spark: SparkSession, region_names: DataFrame, region_aliases: D
     return Regions(spark, regions, [(r["alias"], r["region"]) for r in alias_rows], fragments)
 
 
-def load_lexicon(spark: SparkSession, lexicon: DataFrame) -> Lexicon:
-    rows = collect_bounded(lexicon.select("term", "valence", "kind"), MAX_LEXICON, "lexicon")
+def load_lexicon(spark: SparkSession, lexicon: DataFrame, cap: int | None = None) -> Lexicon:
+    """A literal lexicon when it has at most ``cap`` rows, else a joined one."""
+    cap = MAX_LEXICON if cap is None else cap
+    rows = lexicon.select("term", "valence", "kind").limit(cap + 1).collect()
+    if len(rows) > cap:
+        return Lexicon(spark, frame=lexicon_frame(lexicon))
     return Lexicon(spark, [(r["term"], r["valence"], r["kind"]) for r in rows])

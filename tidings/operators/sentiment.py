@@ -51,8 +51,11 @@ def with_compound(df: DataFrame, tokens_col: str, lexicon: Lexicon, out: str = "
     once per post; the per-token rules then read them by index.
     """
     entries_col, contrast_col = f"_{out}_entries", f"_{out}_contrast"
-    staged = df.withColumn(entries_col, F.transform(F.col(tokens_col), lambda tok: lexicon.entry(tok))) \
-               .withColumn(contrast_col, F.array_position(F.col(tokens_col), rules.contrast_word))
+    if lexicon.is_literal:
+        staged = df.withColumn(entries_col, F.transform(F.col(tokens_col), lambda tok: lexicon.entry(tok)))
+    else:
+        staged = joined_entries(df, tokens_col, lexicon, entries_col)
+    staged = staged.withColumn(contrast_col, F.array_position(F.col(tokens_col), rules.contrast_word))
     entries = F.col(entries_col)
     contrast_at = F.col(contrast_col)  # 1-based, 0 when absent
 
@@ -84,6 +87,29 @@ def with_compound(df: DataFrame, tokens_col: str, lexicon: Lexicon, out: str = "
     return scored.drop(entries_col, contrast_col)
 
 
+def joined_entries(df: DataFrame, tokens_col: str, lexicon: Lexicon, entries_col: str) -> DataFrame:
+    """Lexicon entries per token for a lexicon too large to embed, by joins.
+
+    Each distinct token array is exploded with positions and joined to the
+    lexicon; the matches are gathered back per distinct array (at most one
+    entry per token of one text) and joined to the rows.  Repeated texts are
+    scored once, and a text shared by many rows is a skewed key that adaptive
+    execution splits in the final join.  Batch only: a stream cannot run the
+    extra aggregation ahead of its totals.
+    """
+    if df.isStreaming:
+        raise ValueError("streams need a lexicon small enough to embed in the plan")
+    texts = df.select(F.col(tokens_col).alias("_text_tokens")).filter(F.col("_text_tokens").isNotNull()).distinct()
+    positions = texts.select("_text_tokens", F.posexplode("_text_tokens").alias("_pos", "term"))
+    matched = positions.join(lexicon.frame, "term").groupBy("_text_tokens").agg(
+        F.map_from_entries(F.collect_list(F.struct("_pos", F.struct("k", "v")))).alias("_by_pos"))
+    entries = texts.join(matched, "_text_tokens", "left").select(
+        "_text_tokens",
+        F.transform("_text_tokens", lambda tok, i: F.try_element_at(F.col("_by_pos"), i)).alias(entries_col))
+    joined = df.join(entries, df[tokens_col] == entries["_text_tokens"], "left")
+    return joined.drop("_text_tokens")
+
+
 def polarity(compound: Column, positive: float = POSITIVE_THRESHOLD, negative: float = NEGATIVE_THRESHOLD) -> Column:
     """+1 above ``positive``, -1 below ``negative``, 0 otherwise (the thresholds themselves are 0)."""
     return (F.when(compound.isNull(), F.lit(None).cast("int"))
