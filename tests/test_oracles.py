@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from tidings.plans import dashboard, feed, national, posts, regional, relay, streams, timelines
+from tidings.plans import dashboard, feed, national, posts, quality, regional, relay, streams, timelines
 
 from helpers import as_bag
 
@@ -60,6 +60,8 @@ PAIRS = [
     (streams.feed_national_sentiment, streams.FEED_NATIONAL_SENTIMENT_SQL),
     (streams.feed_regional_sentiment, streams.FEED_REGIONAL_SENTIMENT_SQL),
     (timelines.region_timeline, timelines.REGION_TIMELINE_SQL),
+    (quality.late_arrivals, quality.LATE_ARRIVALS_SQL),
+    (quality.repost_share, quality.REPOST_SHARE_SQL),
 ]
 
 
