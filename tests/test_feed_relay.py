@@ -80,8 +80,8 @@ def test_ingest_is_idempotent(spark, feed, tmp_path):
 
 
 @pytest.mark.parametrize("value, text, region", [
-    ("[video Scheer is bad [ON]", "[video Scheer is bad", "ON"),
-    ("ndp is good", "ndp is good", None),
+    ("[video Osterholt is bad [AT]", "[video Osterholt is bad", "AT"),
+    ("meadow is good", "meadow is good", None),
     (" [AT]", "", "AT"),
     ("x [at]", "x [at]", None),
     ("x [AT]  ", "x [AT]  ", None),

@@ -20,13 +20,13 @@ def one(spark, expr, value, schema="v string"):
 @pytest.mark.parametrize("raw, expected", [
     ("Osterholt's plan", "Osterholts plan"),
     ("@handle is GREAT!!!", "handle is GREAT"),
-    ("Québec", "Qubec"),
+    ("Vénlo", "Vnlo"),
     ("see https://t.co/Ab1 now", "see httpstcoAb now"),
-    ("[video] Scheer", "[video Scheer"),
+    ("[video] Osterholt", "[video Osterholt"),
     ("a\n\xa0b", "a b"),
     ("2019 !!!", " "),
     ("  lead and trail  ", " lead and trail "),
-    ("#cdnpoli#ndp", "#cdnpoli#ndp"),
+    ("#debate#meadow", "#debate#meadow"),
     ("", ""),
     (None, None),
 ])
