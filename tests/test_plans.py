@@ -27,3 +27,17 @@ def test_totals_use_partial_aggregation(spark, sf001):
     tables = TableSet(spark, sf001)
     plan = plan_text(national_totals(tables))
     assert "partial_sum" in plan and "partial_count" in plan
+
+
+def test_regional_grid_scans_the_posts_once(spark, sf001):
+    from tidings.plans.regional import regional_sentiment
+
+    plan = plan_text(regional_sentiment(spark, sf001))
+    assert plan.count("post_log.parquet") == 1
+
+
+def test_national_grid_scans_the_posts_once(spark, sf001):
+    from tidings.plans.national import national_sentiment
+
+    plan = plan_text(national_sentiment(spark, sf001))
+    assert plan.count("post_log.parquet") == 1
