@@ -8,6 +8,7 @@ never takes written output with it.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,15 +34,22 @@ def build_session(master: str | None = None, app_name: str = "tidings", conf: di
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured on the session."""
+    """The cluster's shared checkpoint folder, as configured on the session.
+
+    On a local master with no folder configured, a fresh scratch folder is
+    set as the session's checkpoint folder; on a cluster the setting is required.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "No shared folder: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a folder every executor can reach."
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "No shared folder: set spark.checkpoint.dir (or call "
+                "SparkContext.setCheckpointDir) to a folder every executor can reach."
+            )
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidings-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
