@@ -60,6 +60,7 @@ PAIRS = [
     (streams.feed_national_sentiment, streams.FEED_NATIONAL_SENTIMENT_SQL),
     (streams.feed_regional_sentiment, streams.FEED_REGIONAL_SENTIMENT_SQL),
     (timelines.region_timeline, timelines.REGION_TIMELINE_SQL),
+    (streams.stream_micro_batches, streams.STREAM_MICRO_BATCHES_SQL),
     (quality.late_arrivals, quality.LATE_ARRIVALS_SQL),
     (quality.repost_share, quality.REPOST_SHARE_SQL),
 ]

@@ -17,7 +17,8 @@ from tidings.plans.sql_common import FEED_POSTS_SOURCE, GRID_TEMPLATE, NATIONAL_
 from tidings.session import run_folder
 from tidings.sources.tables import TableSet
 from tidings.streaming import sentiment as jobs
-from tidings.streaming.jobs import UNTIL_CAUGHT_UP, latest_snapshot_rows, read_snapshots, run_until_caught_up
+from tidings.streaming.jobs import (DEFAULT_TRIGGER, UNTIL_CAUGHT_UP, latest_snapshot_rows, read_snapshots,
+                                   run_until_caught_up)
 from tidings.streaming.sources import table_stream
 
 
@@ -37,6 +38,26 @@ def national_sentiment_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     return latest_snapshot_rows(spark, f"{folder}/snapshots").select("topic", "polarity_sum", "n_posts", "sentiment")
 
 
+def stream_micro_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The national stream on its deployed trigger, 2-second processing-time micro-batches.
+
+    The query runs until everything present has been processed, then stops;
+    the result is the last published snapshot.
+    """
+    tables = TableSet(spark, tables_dir)
+    folder = run_folder(spark, "stream_micro_batches")
+    query = jobs.start_national_sentiment(table_stream(spark, tables_dir, "post_log"), tables.topics, tables.lexicon,
+                                          checkpoint=f"{folder}/checkpoint", snapshot_path=f"{folder}/snapshots",
+                                          trigger=DEFAULT_TRIGGER)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise RuntimeError(f"stream failed: {query.exception()}")
+    return latest_snapshot_rows(spark, f"{folder}/snapshots").select("topic", "polarity_sum", "n_posts", "sentiment")
+
+
 def regional_sentiment_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Last published regional grid after streaming the whole post log."""
     tables = TableSet(spark, tables_dir)
@@ -151,6 +172,7 @@ def _national_or_empty(spark: SparkSession, tables: TableSet, snapshot_path: str
 # depends on the split and has no fixed statement.
 NATIONAL_SENTIMENT_STREAM_SQL = NATIONAL_SENTIMENT_SQL
 REGIONAL_SENTIMENT_STREAM_SQL = REGIONAL_SENTIMENT_SQL
+STREAM_MICRO_BATCHES_SQL = NATIONAL_SENTIMENT_SQL
 STREAM_TOPIC_TOTALS_SQL = TOPIC_TOTALS_SQL
 STREAM_REGION_TOTALS_SQL = REGION_TOPIC_TOTALS_SQL
 STREAM_CHECKPOINT_SQL = TOPIC_TOTALS_SQL
