@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 def spark(tmp_path_factory):
     checkpoints = tmp_path_factory.mktemp("checkpoints")
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[*]")
         .appName("tidings-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")

@@ -1,6 +1,5 @@
 """Streams split into micro-batches, stopped and restarted, end at the batch results."""
 
-import datetime as dt
 import logging
 
 import pytest

@@ -19,10 +19,6 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
-def sql_string(value: str) -> str:
-    """A Spark SQL string literal for ``value``."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
 
 def _bucket_count(n: int) -> int:
     size = 1

@@ -37,9 +37,6 @@ def with_mean(totals: DataFrame) -> DataFrame:
     return totals.withColumn("sentiment", mean_of(F.col("polarity_sum"), F.col("n_posts")))
 
 
-def topic_grid(topics: Topics, spark=None) -> DataFrame:
-    return topics.topic_frame()
-
 
 def fill_topics(totals: DataFrame, topics: Topics) -> DataFrame:
     """Every listed topic with its totals and mean; 0 and 0.0 for an unseen topic."""
@@ -97,11 +94,6 @@ def region_leaders(grid: DataFrame, topics: Topics) -> DataFrame:
     return best.select("region", *leader_columns(F.col("best"), topics.no_leader_code))
 
 
-def regional_grid_with_leader(totals: DataFrame, regions: Regions, topics: Topics) -> DataFrame:
-    grid = fill_region_grid(totals, regions, topics)
-    leaders = region_leaders(grid, topics)
-    return grid.join(leaders.select("region", "leader"), "region", "left")
-
 
 def pivot_by_topic(grid: DataFrame, topics: Topics, value: str = "sentiment") -> DataFrame:
     """One row per region with one column per topic, named by the topic."""

@@ -25,9 +25,6 @@ def language_filter(df: DataFrame, languages: Sequence[str] = DEFAULT_LANGUAGES,
     return df.filter(F.col(lang_col).isin(list(languages)))
 
 
-def topic_column(tokens: Column, topics: Topics, corrected: bool = False) -> Column:
-    return topics.topic_of(tokens, corrected=corrected)
-
 
 def keyword_filter(df: DataFrame, topics: Topics, text_col: str = "text") -> DataFrame:
     """Rows with some single-word dictionary term equal to a whole token."""
@@ -80,10 +77,6 @@ def region_gate(df: DataFrame, regions: Regions, location_col: str = "user_locat
     return df.filter(norm.isNotNull() & regions.passes_gate(norm))
 
 
-def with_topic(df: DataFrame, topics: Topics, text_col: str = "text", corrected: bool = False,
-               tokens_col: str = "tokens") -> DataFrame:
-    return df.withColumn(tokens_col, tokenize(F.col(text_col))).withColumn("topic", topic_column(F.col(tokens_col), topics, corrected))
-
 
 def scored_posts(posts: DataFrame, topics: Topics, lexicon: Lexicon, *, regions: Regions | None = None,
                  languages: Sequence[str] | None = DEFAULT_LANGUAGES, corrected: bool = False,

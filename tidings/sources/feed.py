@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.functions.text import clean_text
 
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
@@ -57,9 +56,6 @@ def drop_malformed(feed: DataFrame) -> DataFrame:
     return decode_feed(feed).filter(~F.col("accepted")).select("seq", "value")
 
 
-def relay_line(decoded: DataFrame) -> Column:
-    return clean_text(F.col("text"))
-
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
