@@ -7,12 +7,13 @@ prunes unused columns.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidings.functions.text import location_tokens, normalize_location, tokenize, track_words
+from tidings.functions.text import TRACK_WORD, location_tokens, normalize_location, tokenize, track_words
 from tidings.operators.dictionaries import Lexicon, Regions, Topics
 from tidings.operators.sentiment import (DEFAULT_RULES, NEGATIVE_THRESHOLD, POSITIVE_THRESHOLD, ScoringRules,
                                          polarity, with_compound)
@@ -25,7 +26,6 @@ def language_filter(df: DataFrame, languages: Sequence[str] = DEFAULT_LANGUAGES,
     return df.filter(F.col(lang_col).isin(list(languages)))
 
 
-
 def keyword_filter(df: DataFrame, topics: Topics, text_col: str = "text") -> DataFrame:
     """Rows with some single-word dictionary term equal to a whole token."""
     return df.filter(F.arrays_overlap(tokenize(F.col(text_col)), topics.word_term_array()))
@@ -38,13 +38,11 @@ def track_filter(df: DataFrame, entries: Sequence[str], text_col: str = "text")
     matches its hashtag; an entry matches when each of its words matches some
     word of the post, in any order.
     """
-    import re
-
     words = track_words(F.col(text_col))
     bare = F.transform(words, lambda w: F.regexp_replace(w, "^#", ""))
     conditions = []
     for entry in sorted(set(entries)):
-        entry_words = sorted(set(re.findall(r"#?[a-z0-9_]+", entry.lower())))
+        entry_words = sorted(set(re.findall(TRACK_WORD, entry.lower())))
         if not entry_words:
             continue
         cond = None
@@ -53,7 +51,7 @@ def track_filter(df: DataFrame, entries: Sequence[str], text_col: str = "text")
             cond = hit if cond is None else cond & hit
         conditions.append(cond)
     if not conditions:
-        return df.limit(0)
+        return df.filter(F.lit(False))
     any_entry = conditions[0]
     for c in conditions[1:]:
         any_entry = any_entry | c
@@ -73,6 +71,7 @@ def region_column(location: Column, regions: Regions, gated: bool = True) -> Col
 
 
 def region_gate(df: DataFrame, regions: Regions, location_col: str = "user_location") -> DataFrame:
+    """Rows whose normalised location contains a gate fragment; null and empty locations fail."""
     norm = normalize_location(F.col(location_col))
     return df.filter(norm.isNotNull() & regions.passes_gate(norm))
 
@@ -87,6 +86,9 @@ def scored_posts(posts: DataFrame, topics: Topics, lexicon: Lexicon, *, regions:
 
     Filters run before scoring: language, non-null text, a topic, and (with
     ``require_region``) a region.  Every remaining row counts, repeats included.
+    Posts without a topic or region drop out by exploding their zero-or-one
+    match list, not by a filter: a filter would be copied below the
+    projection that computes the tokens, tokenizing each post twice.
     """
     df = posts
     if languages is not None:
