@@ -63,6 +63,7 @@ PAIRS = [
     (streams.stream_micro_batches, streams.STREAM_MICRO_BATCHES_SQL),
     (quality.late_arrivals, quality.LATE_ARRIVALS_SQL),
     (quality.repost_share, quality.REPOST_SHARE_SQL),
+    (quality.region_volume, quality.REGION_VOLUME_SQL),
 ]
 
 

@@ -8,11 +8,11 @@ These reports size both effects from the post log.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidings.functions.text import tokenize
-from tidings.operators.posts import scored_posts
+from tidings.operators.posts import region_column, scored_posts
 from tidings.plans.sql_common import SCORED_POSTS_SQL
 from tidings.sources.tables import TableSet
 
@@ -65,6 +65,28 @@ def repost_share(spark: SparkSession, tables_dir: str) -> DataFrame:
                             (F.lit(1.0) - F.col("n_texts") / F.col("n_posts")).alias("repost_share"))
 
 
+def region_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per region: English posts located there, those of them with a topic, and their share of the map.
+
+    ``share_of_map`` is the region's classified posts over all located,
+    classified posts, so it shows how much each region's colour on the map
+    rests on.  Every region of the dictionary appears, with zeros when empty.
+    """
+    tables = TableSet(spark, tables_dir)
+    posts = tables.post_log.filter((F.col("lang") == "en") & F.col("text").isNotNull())
+    located = posts.select(region_column(F.col("user_location"), tables.regions).alias("region"),
+                           tables.topics.topic_of(tokenize(F.col("text"))).alias("topic"))
+    counts = located.filter(F.col("region").isNotNull()).groupBy("region").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_located"), F.count("topic").cast("bigint").alias("n_classified"))
+    grid = tables.regions.region_frame().join(counts, "region", "left").select(
+        "region", "name", F.coalesce("n_located", F.lit(0).cast("bigint")).alias("n_located"),
+        F.coalesce("n_classified", F.lit(0).cast("bigint")).alias("n_classified"))
+    total = F.sum("n_classified").over(Window.partitionBy())
+    return grid.select("region", "name", "n_located", "n_classified",
+                       F.coalesce(F.try_divide(F.col("n_classified").cast("double"), total.cast("double")),
+                                  F.lit(0.0)).alias("share_of_map"))
+
+
 # Relational statements of the quality reports, in DuckDB SQL.
 LATE_ARRIVALS_SQL = """
 WITH d AS (
@@ -88,3 +110,20 @@ SELECT topic, sum(copies)::BIGINT AS n_posts, count(*)::BIGINT AS n_texts,
        1.0 - count(*)::DOUBLE / sum(copies) AS repost_share
 FROM per_text GROUP BY topic
 """
+
+REGION_VOLUME_SQL = SCORED_POSTS_SQL + """
+, counts AS (
+    SELECT r.region, count(*)::BIGINT AS n_located, count(t.topic)::BIGINT AS n_classified
+    FROM base b JOIN post_region r ON b.rid = r.rid LEFT JOIN post_topic t ON b.rid = t.rid
+    WHERE b.lang = 'en' AND b.text IS NOT NULL
+    GROUP BY r.region
+),
+grid AS (
+    SELECT rn.region, rn.name, coalesce(c.n_located, 0)::BIGINT AS n_located,
+           coalesce(c.n_classified, 0)::BIGINT AS n_classified
+    FROM region_names rn LEFT JOIN counts c ON c.region = rn.region
+)
+SELECT region, name, n_located, n_classified,
+       coalesce(n_classified::DOUBLE / nullif(sum(n_classified) OVER (), 0), 0.0) AS share_of_map
+FROM grid
+"""
