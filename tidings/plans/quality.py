@@ -1,4 +1,4 @@
-"""Feed quality reports: how far the means rest on late arrivals and reposts.
+"""Feed quality reports: how far the means rest on late arrivals, reposts and regional volume.
 
 Timelines place posts at their event time, so posts that arrive long after
 they were written change history that a dashboard has already shown.
