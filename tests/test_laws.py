@@ -55,3 +55,30 @@ def test_last_timeline_tick_equals_the_overall_means(spark, sf001):
     last_leaders = leaders.join(leaders.agg(F.max("tick").alias("tick")), "tick", "left_semi")
     assert as_bag(last_leaders.select("region", "leader", "leader_code").collect()) == as_bag(
         regional.region_leader(spark, sf001).collect())
+
+
+def test_published_snapshots_end_at_the_national_means(spark, sf001):
+    from tidings.plans import streams
+
+    snaps = streams.publish_snapshot(spark, sf001).collect()
+    keys = [(r["batch_id"], r["topic"]) for r in snaps]
+    assert len(keys) == len(set(keys))
+    last = max(r["batch_id"] for r in snaps)
+    final = [(r["topic"], r["polarity_sum"], r["n_posts"], r["sentiment"]) for r in snaps if r["batch_id"] == last]
+    assert as_bag(final) == as_bag(national.national_sentiment(spark, sf001).collect())
+
+
+def test_restarted_totals_equal_batch_totals(spark, sf001):
+    from tidings.plans import streams
+
+    assert as_bag(streams.stream_checkpoint(spark, sf001).collect()) == as_bag(
+        national.topic_totals(spark, sf001).collect())
+
+
+def test_regional_payload_decodes_to_the_grid(spark, sf001):
+    import json
+
+    payload = regional.regional_payload(spark, sf001).select(F.to_json("payload").alias("j")).first()["j"]
+    decoded = {(region, topic): float(v) for region, cells in json.loads(payload).items() for topic, v in cells.items()}
+    grid = {(r["region"], r["topic"]): r["sentiment"] for r in regional.regional_sentiment(spark, sf001).collect()}
+    assert decoded == grid
