@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidings.llm import quality_rules
+from tidings.llm import decontamination, jaccard_join, packing, quality_rules, secrets
 from tidings.llm.frames import documents, stored
 
 
@@ -18,8 +18,33 @@ def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     return quality_rules.keep_sound_documents(docs)
 
 
+def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep one document of each group of near copies."""
+    return jaccard_join.keep_one_per_component(docs)
+
+
+def benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop the documents that contain a benchmark item."""
+    items = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
+    return decontamination.drop_leaking_documents(docs, items)
+
+
+def secret_masks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Mask secrets in the text; every document stays."""
+    return secrets.mask_secrets(docs)
+
+
+def sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Place every document in training sequences."""
+    return packing.pack_documents(docs, packing.default_tokenizer())
+
+
 STAGES = [
     ("quality rules", quality),
+    ("n-gram Jaccard join", near_duplicates),
+    ("benchmark decontamination", benchmark_leaks),
+    ("secret scans", secret_masks),
+    ("packing", sequences),
 ]
 
 

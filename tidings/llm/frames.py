@@ -36,3 +36,15 @@ def free_name(df: DataFrame, base: str) -> str:
     while base.lower() in taken:
         base += "_"
     return base
+
+
+#: Most rows of a narrow table that a join may send to every executor.
+BROADCAST_ROWS = 2_000_000
+
+
+def sent_if_small(keys: DataFrame) -> DataFrame:
+    """A stored table of one or two numbers a row, marked for broadcast when it is small enough.
+
+    A larger one takes part in an ordinary shuffled join.
+    """
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
