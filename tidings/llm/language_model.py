@@ -27,12 +27,12 @@ from tidings.llm.frames import documents, stored
 from tidings.llm.words import hashed, mixed, slices, split_words
 
 END = np.uint64(0)
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 #: Distinct words and pairs, counted once per block, that one task adds up.
 KEYS_PER_RANGE = 8_000_000
 #: Steps per doubling in which probabilities are told apart when the weights are learned.
 STEPS = 8
-NEVER = -(1 << 20)
+NEVER = 1 - (1 << 20)
 BLOCKS = "block bigint, doc_ids array<bigint>, held_out array<boolean>, sizes array<int>, words binary, codes binary, n_keys bigint, n_train bigint"
 ANSWERS = "pairs boolean, part bigint, block bigint, counts binary, n_distinct bigint"
 SCORES = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
@@ -123,7 +123,7 @@ def _add_up(requests: pa.Table) -> pa.Table:
 
 def _bucket(context: np.ndarray) -> np.ndarray:
     """0 for a context never seen, then one number per doubling of its frequency."""
-    return np.frexp(context.astype(float))[1]
+    return np.frexp(context.astype(float))[1].astype(np.int64)
 
 
 def _steps(share: np.ndarray) -> np.ndarray:
@@ -176,9 +176,10 @@ def score_documents(docs: DataFrame) -> DataFrame:
         for row in (r for b in batches for i in range(len(b)) for r in b.slice(i, 1).to_pylist()):
             block = Block(row)
             pair, before, word = (c[block.train] - 1 for c in block.counts())  # without the token itself
-            cells = np.stack([_bucket(before), _steps(pair / np.maximum(before, 1)), _steps(word / max(1, n_train - 1))], 1)
-            cells, n = np.unique(cells, axis=0, return_counts=True)
-            yield _arrow(dict(zip(("bucket", "pair", "word", "n"), (*cells.T, n))), "bucket bigint, pair bigint, word bigint, n bigint")
+            cells = (_bucket(before) << 40) + ((_steps(pair / np.maximum(before, 1)) - NEVER) << 20) + _steps(word / max(1, n_train - 1)) - NEVER
+            cells, n = np.unique(cells, return_counts=True)
+            steps = [(cells >> at & (1 << 20) - 1) + NEVER for at in (20, 0)]
+            yield _arrow({"bucket": cells >> 40, "pair": steps[0], "word": steps[1], "n": n}, "bucket bigint, pair bigint, word bigint, n bigint")
 
     # At most one row per bucket and pair of steps, however large the corpus.
     cells = known.mapInArrow(tally, "bucket bigint, pair bigint, word bigint, n bigint").groupBy("bucket", "pair", "word").agg(F.sum("n")).toPandas()

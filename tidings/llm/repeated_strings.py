@@ -14,7 +14,7 @@ the suffixes from those places on, puts the longest common ones side by side.
 
 from __future__ import annotations
 
-import hashlib
+from bisect import bisect_left
 from functools import cmp_to_key, lru_cache
 
 import numpy as np
@@ -32,9 +32,10 @@ SEED = 24
 BASE = 0x9E3779B97F4A7C15
 WRAP = (1 << 64) - 1
 PART_BYTES = 4 << 20
+SECTIONS = ("key", "hash", "start", "end", "settled", "own_start", "own_end")
 
 
-@lru_cache(2)
+@lru_cache(None)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64."""
     powers = []
@@ -74,11 +75,14 @@ def _joined(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sections(text: bytes) -> dict[str, np.ndarray]:
-    """The sections of one text (key, hash, first and last byte) and the intervals of strings it repeats itself."""
+    """The sections of one text and the intervals of the strings that it repeats itself.
+
+    A section has its key, its hash, its start and end, and whether the text repeats all its strings itself.
+    """
     data = np.frombuffer(text, np.uint8)
     none = np.zeros(0, np.int64)
     if len(data) < LENGTH:
-        return dict.fromkeys(("key", "hash", "start", "end", "own_start", "own_end"), none)
+        return dict.fromkeys(SECTIONS, none)
     prefixes = prefix_hashes(data)
     strings = substring_hashes(prefixes, LENGTH)
     order = np.argsort(strings)
@@ -90,7 +94,11 @@ def sections(text: bytes) -> dict[str, np.ndarray]:
     inverse = _powers(1 << max(12, int(len(prefixes)).bit_length()))[1]
     whole = mixed(mixed((prefixes[end] - prefixes[first]) * inverse[first]) + (end - first).astype(np.uint64))
     own_start, own_end = _joined(own)
-    return {"key": keys[first].view(np.int64), "hash": whole.view(np.int64), "start": first, "end": end, "own_start": own_start, "own_end": own_end}
+    repeats = np.zeros(len(keys), bool)
+    repeats[own] = True
+    settled = np.logical_and.reduceat(repeats, first).astype(np.int64)
+    return {"key": keys[first].view(np.int64), "hash": whole.view(np.int64), "start": first, "end": end, "settled": settled,
+            "own_start": own_start, "own_end": own_end}
 
 
 class Suffixes:
@@ -113,7 +121,14 @@ class Suffixes:
             a, b = self.size - a, self.size - b
         if a > b:
             a, b = b, a
-        low, high, shift = 0, most, powers[b - a]
+        low, high = 0, 8
+        while high < most and data[a : a + high] == data[b : b + high]:
+            low, high = high, 4 * high
+        if high >= most:
+            if data[a : a + most] == data[b : b + most]:
+                return most
+            high = most - 1
+        shift = powers[b - a]
         while low < high:
             middle = (low + high + 1) // 2
             if (hashes[a + middle] - hashes[a]) * shift & WRAP == (hashes[b + middle] - hashes[b]) & WRAP:
@@ -142,8 +157,8 @@ class Suffixes:
         return places, [agree(p, q) for p, q in zip(places, places[1:])]
 
 
-def _extents(agreeing: list[int]) -> list[set[int]]:
-    """For each sorted place, the different lengths to which it agrees with any other one."""
+def _extents(agreeing: list[int], least: list[int]) -> list[set[int]]:
+    """For each sorted place, the different lengths, from its own least one, to which it agrees with any other place."""
     found: list[set[int]] = [set() for _ in range(len(agreeing) + 1)]
     for step in (1, -1):
         lengths = agreeing[::step]
@@ -152,7 +167,8 @@ def _extents(agreeing: list[int]) -> list[set[int]]:
             while open_ and open_[-1] >= n:
                 open_.pop()
             open_.append(n)
-            found[i + 1 if step == 1 else len(agreeing) - i - 1].update(open_)
+            place = i + 1 if step == 1 else len(agreeing) - i - 1
+            found[place].update(open_[bisect_left(open_, least[place]) :])
     return found
 
 
@@ -163,11 +179,20 @@ def common_strings(texts: list[bytes], key: int) -> list[tuple[int, int, int]]:
     for i, text in enumerate(texts):
         hashes = substring_hashes(prefix_hashes(np.frombuffer(text, np.uint8)), SEED).view(np.int64)
         seeds += [(i, own.bounds[i] + int(p)) for p in np.flatnonzero(hashes == key)]
+    longest = lambda agreeing: [max(a, b) for a, b in zip([0, *agreeing], [*agreeing, 0])]
+    ahead, agreeing = own.sorted(seeds)
+    reach = dict(zip(ahead, longest(agreeing)))
     before, agreeing = own.sorted(seeds, back=True)
-    starts = sorted({(i, p - n) for (i, p), lengths in zip(before, _extents(agreeing)) for n in lengths})
+    starts = sorted({(i, p - n) for (i, p), lengths in zip(before, _extents(agreeing, [LENGTH - reach[s] for s in before])) for n in lengths})
     places, agreeing = own.sorted(starts)
-    best = [max(a, b) for a, b in zip([0, *agreeing], [*agreeing, 0])]
-    return [(i, p - own.bounds[i], p - own.bounds[i] + n) for (i, p), n in zip(places, best) if n >= LENGTH]
+    found: list[tuple[int, int, int]] = []
+    for (i, p), n in sorted(zip(places, longest(agreeing))):
+        start = p - own.bounds[i]
+        if n >= LENGTH and found and found[-1][0] == i and start <= found[-1][2]:
+            found[-1] = (i, found[-1][1], max(found[-1][2], start + n))
+        elif n >= LENGTH:
+            found.append((i, start, start + n))
+    return found
 
 
 def _bytes(texts: pa.Array) -> list[bytes]:
@@ -175,9 +200,8 @@ def _bytes(texts: pa.Array) -> list[bytes]:
 
 
 def _sections(texts: pa.Array) -> pa.Array:
-    names = ("key", "hash", "start", "end", "own_start", "own_end")
     rows = [sections(t) for part in slices(texts, PART_BYTES) for t in _bytes(part)]
-    return pa.StructArray.from_arrays([pa.array([r[n] for r in rows], pa.list_(pa.int64())) for n in names], list(names))
+    return pa.StructArray.from_arrays([pa.array([r[n] for r in rows], pa.list_(pa.int64())) for n in SECTIONS], list(SECTIONS))
 
 
 def _zipped(texts: pa.Array) -> pa.Array:
@@ -223,15 +247,15 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     Repeated rows are copies of each other.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("text").alias("version"))
-    kind = "struct<" + ",".join(f"{n}:array<bigint>" for n in ("key", "hash", "start", "end", "own_start", "own_end")) + ">"
+    kind = "struct<" + ",".join(f"{n}:array<bigint>" for n in SECTIONS) + ">"
     found = stored(docs.select("doc_id", "version", _arrow(_sections, kind, "text").alias("s")).select("doc_id", "version", "s.*"), "sections")
-    parts = found.select("doc_id", "version", F.explode(F.arrays_zip("key", "hash", "start", "end")).alias("s")).select("doc_id", "version", "s.*")
+    parts = found.select("doc_id", "version", F.explode(F.arrays_zip("key", "hash", "start", "end", "settled")).alias("s")).select("doc_id", "version", "s.*")
     contents = stored(parts.groupBy("hash", "key").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "version", "start", "end")).alias("at")), "contents")
+        F.count("*").alias("n"), F.min("settled").alias("settled"), F.min(F.struct("doc_id", "version", "start", "end")).alias("at")), "contents")
     whole = parts.join(contents.where("n > 1").select("hash", "key"), ["hash", "key"]).select("doc_id", "version", "start", "end")
 
     # Keys with different sections: one copy of each is cut out and compared with the others.
-    shared = contents.groupBy("key").agg(F.count("*").alias("m"), F.min("n").alias("least")).where("m > 1 and least = 1").select("key")
+    shared = contents.groupBy("key").agg(F.count("*").alias("m"), F.max(F.expr("n = 1 and settled = 0")).alias("open")).where("m > 1 and open").select("key")
     wanted = contents.join(shared, "key").select("key", "at.*").groupBy("doc_id", "version").agg(
         F.collect_list("key").alias("keys"), F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
     zipped = docs.select("doc_id", "version", _arrow(_zipped, "binary", "text").alias("zipped"))
@@ -241,9 +265,10 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     cut = sources.select("doc_id", "version", "keys", "starts", _arrow(_cut, "array<binary>", "zipped", "starts", "ends").alias("texts"))
     groups = cut.select("doc_id", "version", F.explode(F.arrays_zip("keys", "starts", "texts")).alias("s")).groupBy("s.keys").agg(
         F.collect_list(F.struct("doc_id", "version", F.col("s.starts").alias("first"), F.col("s.texts").alias("text"))).alias("g"))
-    compared = groups.select(F.col("g").alias("g"), _arrow(
+    places = F.transform("g", lambda g: F.struct(g["doc_id"], g["version"], g["first"]))
+    compared = groups.select(places.alias("g"), _arrow(
         _compared, "array<struct<text:int,start:bigint,end:bigint>>", F.col("keys"), F.col("g.text")).alias("found"))
-    common = stored(compared.select(F.transform("g", lambda g: F.struct(g["doc_id"], g["version"], g["first"])).alias("g"), F.explode("found").alias("s"))
+    common = stored(compared.select("g", F.explode("found").alias("s"))
                     .select(F.get("g", F.col("s.text")).alias("g"), "s").select(
         F.col("g.doc_id").alias("doc_id"), F.col("g.version").alias("version"), (F.col("g.first") + F.col("s.start")).alias("start"),
         (F.col("g.first") + F.col("s.end")).alias("end")), "common-strings")
