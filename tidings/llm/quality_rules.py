@@ -107,7 +107,7 @@ def thresholds(counted: DataFrame, rules: QualityRules) -> DataFrame:
     Texts that fail outright do not shape the thresholds.
     """
     sound = counted.where(~_base_failed(F.col("counts"), rules))
-    ratio = {name: F.col("counts")[top] / F.col("counts")[bottom] for name, (top, bottom, _, _) in RATIOS.items()}
+    ratio = {name: F.try_divide(F.col("counts")[top], F.col("counts")[bottom]) for name, (top, bottom, _, _) in RATIOS.items()}
     groups = stored(sound.groupBy("lang", "source").agg(
         F.count("*").alias("n"),
         *[F.kll_sketch_agg_double(value, rules.sketch_k).alias(name) for name, value in ratio.items()]), "sketches")
@@ -151,7 +151,7 @@ def judged(docs: DataFrame, rules: QualityRules = QualityRules(), keep: list[str
     counts = F.col(name)["counts"]
     usual = F.lit(True)
     for ratio, (top, bottom, _, _) in RATIOS.items():
-        usual &= F.coalesce((counts[top] / counts[bottom]).between(ranges[f"{ratio}_from"], ranges[f"{ratio}_to"]), F.lit(True))
+        usual &= F.coalesce(F.try_divide(counts[top], counts[bottom]).between(ranges[f"{ratio}_from"], ranges[f"{ratio}_to"]), F.lit(True))
     failed = _base_failed(counts, rules)
     verdict = F.struct(*[counts[c].alias(c) for c in COUNTS], failed.alias("base_failed"), (~failed & usual).alias("kept"))
     joined = counted.join(limits, F.col(name)["key"] == match, "left")
