@@ -110,9 +110,8 @@ def test_feed_ingest_stream_matches_batch_with_redeliveries(spark, tables, tmp_p
     parts[2] = parts[2].unionByName(parts[0])
     for part in parts:
         part.write.mode("append").parquet(source)
-        for q in jobs.start_feed_ingest(file_stream(spark, source, FEED_JSON_SCHEMA), f"{folder}/posts",
-                                        f"{folder}/quarantine", f"{folder}/cp", trigger=UNTIL_CAUGHT_UP):
-            run_until_caught_up(q)
+        run_until_caught_up(jobs.start_feed_ingest(file_stream(spark, source, FEED_JSON_SCHEMA), f"{folder}/posts",
+                                                   f"{folder}/quarantine", f"{folder}/cp", trigger=UNTIL_CAUGHT_UP))
     streamed = spark.read.parquet(f"{folder}/posts")
     batch, rejects = ingest_feed(tables.feed_json, str(tmp_path / "b_posts"), str(tmp_path / "b_quarantine"))
     cols = ["seq", "post_id", "text", "lang", "user_location", "received_at"]

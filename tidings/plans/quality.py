@@ -41,10 +41,9 @@ def late_arrivals(spark: SparkSession, tables_dir: str, late_after_seconds: int
                         "max_delay_hours")
 
 
-def repost_key(tokens: Column) -> Column:
-    """Tokens of a post without a leading ``rt <handle>`` repost prefix."""
-    prefixed = (F.size(tokens) >= 2) & (F.get(tokens, 0) == F.lit("rt"))
-    return F.when(prefixed, F.slice(tokens, 3, F.size(tokens))).otherwise(tokens)
+def repost_key(text: Column) -> Column:
+    """Tokens of a post without a leading ``RT @handle:`` repost prefix."""
+    return tokenize(F.regexp_replace(text, r"^\s*(?i:rt)\s+@\w+:\s*", ""))
 
 
 def repost_share(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,7 +56,7 @@ def repost_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     tables = TableSet(spark, tables_dir)
     scored = scored_posts(tables.post_log, tables.topics, tables.lexicon, keep=("text",))
-    keyed = scored.select("topic", repost_key(tokenize(F.col("text"))).alias("key"))
+    keyed = scored.select("topic", repost_key(F.col("text")).alias("key"))
     per_text = keyed.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("copies"))
     per_topic = per_text.groupBy("topic").agg(F.sum("copies").cast("bigint").alias("n_posts"),
                                               F.count(F.lit(1)).cast("bigint").alias("n_texts"))

@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidings.operators.aggregates import with_mean
 from tidings.plans.feed import FEED_INGEST_SQL
 from tidings.plans.national import NATIONAL_SENTIMENT_SQL, TOPIC_TOTALS_SQL
 from tidings.plans.regional import REGION_TOPIC_TOTALS_SQL, REGIONAL_SENTIMENT_SQL
 from tidings.plans.sql_common import FEED_POSTS_SOURCE, GRID_TEMPLATE, NATIONAL_TEMPLATE, scored_over
 from tidings.session import run_folder
+from tidings.sources.feed import path_exists
 from tidings.sources.tables import TableSet
 from tidings.streaming import sentiment as jobs
 from tidings.streaming.jobs import (DEFAULT_TRIGGER, UNTIL_CAUGHT_UP, latest_snapshot_rows, read_snapshots,
@@ -27,6 +29,13 @@ def _drain(queries) -> None:
         run_until_caught_up(q)
 
 
+def _last_published(spark: SparkSession, folder: str, keys: str, report=lambda totals: totals) -> DataFrame:
+    """The newest snapshot of a job, or the report of no posts when it never published one."""
+    if path_exists(spark, f"{folder}/snapshots"):
+        return latest_snapshot_rows(spark, f"{folder}/snapshots")
+    return report(spark.createDataFrame([], f"{keys}, polarity_sum bigint, n_posts bigint"))
+
+
 def national_sentiment_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Last published national snapshot after streaming the whole post log; payloads go to an outbox table."""
     tables = TableSet(spark, tables_dir)
@@ -35,7 +44,8 @@ def national_sentiment_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     _drain(jobs.start_national_sentiment(table_stream(spark, tables_dir, "post_log"), tables.topics, tables.lexicon,
                                          checkpoint=f"{folder}/checkpoint", snapshot_path=f"{folder}/snapshots",
                                          deliver=deliver, trigger=UNTIL_CAUGHT_UP))
-    return latest_snapshot_rows(spark, f"{folder}/snapshots").select("topic", "polarity_sum", "n_posts", "sentiment")
+    return _last_published(spark, folder, "topic string", jobs.national_report(tables.topics)).select(
+        "topic", "polarity_sum", "n_posts", "sentiment")
 
 
 def stream_micro_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,7 +65,8 @@ def stream_micro_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
         query.stop()
     if query.exception() is not None:
         raise RuntimeError(f"stream failed: {query.exception()}")
-    return latest_snapshot_rows(spark, f"{folder}/snapshots").select("topic", "polarity_sum", "n_posts", "sentiment")
+    return _last_published(spark, folder, "topic string", jobs.national_report(tables.topics)).select(
+        "topic", "polarity_sum", "n_posts", "sentiment")
 
 
 def regional_sentiment_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,7 +78,7 @@ def regional_sentiment_stream(spark: SparkSession, tables_dir: str) -> DataFrame
                                          tables.regions, checkpoint=f"{folder}/checkpoint",
                                          snapshot_path=f"{folder}/snapshots", deliver=deliver,
                                          trigger=UNTIL_CAUGHT_UP))
-    return latest_snapshot_rows(spark, f"{folder}/snapshots").select(
+    return _last_published(spark, folder, "region string, topic string", jobs.regional_report(tables.topics, tables.regions)).select(
         "region", "topic", "polarity_sum", "n_posts", "sentiment", "leader")
 
 
@@ -78,6 +89,8 @@ def publish_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     _drain(jobs.start_national_sentiment(table_stream(spark, tables_dir, "post_log"), tables.topics, tables.lexicon,
                                          checkpoint=f"{folder}/checkpoint", snapshot_path=f"{folder}/snapshots",
                                          trigger=UNTIL_CAUGHT_UP))
+    if not path_exists(spark, f"{folder}/snapshots"):
+        return spark.createDataFrame([], "batch_id bigint, topic string, polarity_sum bigint, n_posts bigint, sentiment double")
     return read_snapshots(spark, f"{folder}/snapshots").select("batch_id", "topic", "polarity_sum", "n_posts",
                                                                "sentiment")
 
@@ -89,7 +102,7 @@ def stream_topic_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     _drain(jobs.start_topic_totals(table_stream(spark, tables_dir, "post_log"), tables.topics, tables.lexicon,
                                    checkpoint=f"{folder}/checkpoint", snapshot_path=f"{folder}/snapshots",
                                    trigger=UNTIL_CAUGHT_UP))
-    return latest_snapshot_rows(spark, f"{folder}/snapshots").select("topic", "polarity_sum", "n_posts")
+    return _last_published(spark, folder, "topic string").select("topic", "polarity_sum", "n_posts")
 
 
 def stream_region_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,7 +112,7 @@ def stream_region_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     _drain(jobs.start_region_totals(table_stream(spark, tables_dir, "post_log"), tables.topics, tables.lexicon,
                                     tables.regions, checkpoint=f"{folder}/checkpoint",
                                     snapshot_path=f"{folder}/snapshots", trigger=UNTIL_CAUGHT_UP))
-    return latest_snapshot_rows(spark, f"{folder}/snapshots").select("region", "topic", "polarity_sum", "n_posts")
+    return _last_published(spark, folder, "region string, topic string").select("region", "topic", "polarity_sum", "n_posts")
 
 
 def stream_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,7 +123,7 @@ def stream_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
         _drain(jobs.start_topic_totals(table_stream(spark, tables_dir, "post_log"), tables.topics, tables.lexicon,
                                        checkpoint=f"{folder}/checkpoint", snapshot_path=f"{folder}/snapshots",
                                        trigger=UNTIL_CAUGHT_UP))
-    return latest_snapshot_rows(spark, f"{folder}/snapshots").select("topic", "polarity_sum", "n_posts")
+    return _last_published(spark, folder, "topic string").select("topic", "polarity_sum", "n_posts")
 
 
 def regional_line_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,7 +133,7 @@ def regional_line_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     _drain(jobs.start_line_sentiment(table_stream(spark, tables_dir, "relay_lines"), tables.topics, tables.lexicon,
                                      tables.regions, checkpoint=f"{folder}/checkpoint",
                                      snapshot_path=f"{folder}/snapshots", trigger=UNTIL_CAUGHT_UP))
-    return latest_snapshot_rows(spark, f"{folder}/snapshots").select(
+    return _last_published(spark, folder, "region string, topic string", with_mean).select(
         "region", "topic", "polarity_sum", "n_posts", "sentiment")
 
 
@@ -148,7 +161,8 @@ def feed_national_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     _drain(jobs.start_feed_national(table_stream(spark, tables_dir, "feed_json"), tables.topics, tables.lexicon,
                                     checkpoint_root=f"{folder}/checkpoint", snapshot_path=f"{folder}/snapshots",
                                     quarantine_path=f"{folder}/quarantine", trigger=UNTIL_CAUGHT_UP))
-    return _national_or_empty(spark, tables, f"{folder}/snapshots")
+    return _last_published(spark, folder, "topic string", jobs.national_report(tables.topics)).select(
+        "topic", "polarity_sum", "n_posts", "sentiment")
 
 
 def feed_regional_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,14 +173,10 @@ def feed_regional_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     tables.regions, checkpoint_root=f"{folder}/checkpoint",
                                     snapshot_path=f"{folder}/snapshots", quarantine_path=f"{folder}/quarantine",
                                     trigger=UNTIL_CAUGHT_UP))
-    return latest_snapshot_rows(spark, f"{folder}/snapshots").select(
+    return _last_published(spark, folder, "region string, topic string", jobs.regional_report(tables.topics, tables.regions)).select(
         "region", "topic", "polarity_sum", "n_posts", "sentiment", "leader")
 
 
-def _national_or_empty(spark: SparkSession, tables: TableSet, snapshot_path: str) -> DataFrame:
-    return latest_snapshot_rows(spark, snapshot_path).select("topic", "polarity_sum", "n_posts", "sentiment")
-
-
 # Relational statements of the streams' final results, in DuckDB SQL.  Any
 # split into micro-batches ends at these; the snapshot table as a whole
 # depends on the split and has no fixed statement.

@@ -32,7 +32,7 @@ def decode_feed(feed: DataFrame, value_col: str = "value") -> DataFrame:
     ``lang`` and ``user_location`` (``user.location``) are kept only when they
     are JSON strings.
     """
-    parsed = feed.withColumn("_v", F.try_parse_json(F.col(value_col)))
+    parsed = feed.withColumn("_v", parsed_json(F.col(value_col)))
     v = F.col("_v")
     text_type = F.schema_of_variant(F.expr("try_variant_get(_v, '$.text')"))
     decoded = parsed.select(
@@ -57,6 +57,17 @@ def drop_malformed(feed: DataFrame) -> DataFrame:
 
 
 
+def parsed_json(value: Column) -> Column:
+    """VARIANT of a JSON document, null unless the whole text is one.
+
+    The parser stops after the first value, so text behind it only shows when
+    the value is wrapped: anything after it breaks a list or an object.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), value, F.lit("}")))
+    return F.when(listed.isNotNull() & named.isNotNull(), F.try_parse_json(value))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidings.functions.numbers import read_number
 from tidings.operators.aggregates import leader_choice, leader_columns
 from tidings.operators.dictionaries import Regions, Topics
+from tidings.sources.feed import parsed_json
 
 NUMERIC_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE"]
 
@@ -34,7 +35,7 @@ def variant_number(value: Column) -> Column:
 
 def json_object(payload: Column) -> Column:
     """map<string, variant> of a JSON object payload, null when it is not one."""
-    return F.try_variant_get(F.try_parse_json(payload), "$", "map<string,variant>")
+    return F.try_variant_get(parsed_json(payload), "$", "map<string,variant>")
 
 
 def decode_payload(snapshots: DataFrame, topics: Topics, carry: tuple[str, ...] = ()) -> DataFrame:

@@ -6,7 +6,6 @@ once per :class:`TableSet` and embedded in plans as literals.
 
 from __future__ import annotations
 
-import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,12 +32,15 @@ DICTIONARY_TABLES = ("topic_list", "topic_terms", "region_names", "region_aliase
 _DICTIONARY_CACHE: dict[tuple, tuple] = {}
 
 
+def _status(spark: SparkSession, path: str):
+    """Status of a file or folder, through the Hadoop file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
+
+
 def modification_time(spark: SparkSession, path: str) -> int:
     """Last modification time of a file or folder, through the Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getFileStatus(hpath).getModificationTime())
+    return int(_status(spark, path).getModificationTime())
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -68,14 +70,14 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
-def stream_source(tables_dir: str, name: str) -> tuple[str, str | None]:
+def stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
     """Folder and file filter that make one stored table a file stream source.
 
     A table stored as a folder of files streams that folder; a table stored as
     a single file streams its parent folder restricted to that file name.
     """
     path = table_path(tables_dir, name)
-    if os.path.isdir(path):
+    if _status(spark, path).isDirectory():
         return path, None
     return tables_dir.rstrip("/"), f"{name}.parquet"
 

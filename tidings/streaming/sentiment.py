@@ -26,12 +26,6 @@ from tidings.sources.relay import encode_line
 from tidings.sources.tables import SNAPSHOTS_SCHEMA
 from tidings.streaming.jobs import Delivery, start_totals_stream
 
-# Delay after which a redelivered feed record can no longer be a first
-# delivery: copies carry their original arrival time, so anything older than
-# the watermark is a copy of a record already seen.
-REDELIVERY_WATERMARK = "1 hour"
-
-
 def national_report(topics: Topics) -> Callable[[DataFrame], DataFrame]:
     return lambda totals: fill_topics(totals, topics).select("topic", "polarity_sum", "n_posts", "sentiment")
 
@@ -128,35 +122,32 @@ def start_line_sentiment(lines: DataFrame, topics: Topics, lexicon: Lexicon, reg
                                report=lambda totals: with_mean(totals), trigger=trigger)
 
 
-def start_quarantine(feed: DataFrame, quarantine_path: str, checkpoint: str,
-                     trigger: dict | None = None, deduplicate: bool = False) -> StreamingQuery:
+def start_quarantine(feed: DataFrame, quarantine_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append rejected feed records (``seq``, raw ``value``) to a quarantine table, exactly once."""
     decoded = feed_ops.decode_feed(feed)
     rejected = decoded.filter(~F.col("accepted")).select("seq", "value", "received_at")
-    if deduplicate:
-        rejected = rejected.withWatermark("received_at", REDELIVERY_WATERMARK).dropDuplicates(["seq", "received_at"])
     return (rejected.writeStream.format("parquet").outputMode("append")
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "2 seconds"}))
             .start(quarantine_path))
 
 
-def start_feed_ingest(feed: DataFrame, posts_path: str, quarantine_path: str, checkpoint_root: str,
-                      trigger: dict | None = None) -> list[StreamingQuery]:
-    """Append one post per accepted ``seq`` to a post table and rejects to a quarantine table.
+def start_feed_ingest(feed: DataFrame, posts_path: str, quarantine_path: str, checkpoint: str,
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Keep one post per accepted ``seq`` in a post table and one row per rejected ``seq`` in a quarantine table.
 
-    The file sinks commit each batch exactly once, so a replayed batch adds
-    nothing; a ``seq`` delivered again later is dropped by the watermarked
-    de-duplication, whose state survives restarts in the checkpoint.
+    Each batch inserts only the numbers that are not stored yet.  Records may
+    therefore arrive in any order and however late, and a redelivery or a
+    replayed batch adds nothing.
     """
-    decoded = feed_ops.decode_feed(feed)
-    accepted = (decoded.filter("accepted").select("seq", *feed_ops.POST_COLUMNS, "received_at")
-                .withWatermark("received_at", REDELIVERY_WATERMARK).dropDuplicates(["seq", "received_at"]))
-    posts_query = (accepted.writeStream.format("parquet").outputMode("append")
-                   .option("checkpointLocation", f"{checkpoint_root}/posts")
-                   .trigger(**(trigger or {"processingTime": "2 seconds"})).start(posts_path))
-    quarantine_query = start_quarantine(feed, quarantine_path, f"{checkpoint_root}/quarantine", trigger,
-                                        deduplicate=True)
-    return [posts_query, quarantine_query]
+    def insert(batch: DataFrame, _: int) -> None:
+        batch = batch.persist()
+        try:
+            feed_ops.ingest_feed(batch, posts_path, quarantine_path)
+        finally:
+            batch.unpersist()
+
+    return (feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(insert)
+            .trigger(**(trigger or {"processingTime": "2 seconds"})).start())
 
 
 def feed_lines(feed: DataFrame, regions: Regions | None) -> DataFrame:

@@ -26,7 +26,7 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str,
     its rows are spread over the cluster's cores before the per-post work;
     a table stored as a folder of files keeps the splits it has.
     """
-    folder, glob = stream_source(tables_dir, name)
+    folder, glob = stream_source(spark, tables_dir, name)
     df = file_stream(spark, folder, SCHEMAS[name], glob=glob, max_files_per_trigger=max_files_per_trigger)
     if glob is not None:
         df = df.repartition(spark.sparkContext.defaultParallelism)
