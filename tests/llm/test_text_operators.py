@@ -89,7 +89,9 @@ def test_components_of_a_long_chain(spark):
     assert found == {i: 0 for i in range(1, 61)} | {90: 80}
 
 
-def test_repeated_strings_equal_all_windows(docs, rows):
+@pytest.mark.parametrize("key_bytes", [repeated_strings.KEY_BYTES, 2000, 0])
+def test_repeated_strings_equal_all_windows(docs, rows, monkeypatch, key_bytes):
+    monkeypatch.setattr(repeated_strings, "KEY_BYTES", key_bytes)  # a small one divides the keys
     texts = {i: (t or "").encode() for i, t, *_ in rows}
     windows = Counter(t[k : k + 400] for t in texts.values() for k in range(len(t) - 399))
     for i, r in by_id(repeated_strings.remove_repeated_strings(docs)).items():

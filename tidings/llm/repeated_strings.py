@@ -10,12 +10,16 @@ are compared through prefix polynomial hashes: a binary search finds how far
 they agree, and the bytes confirm it.  A first sort, of what lies before the
 shared substring, gives the places where common strings can begin; a second, of
 the suffixes from those places on, puts the longest common ones side by side.
+
+A key with many different sections would be too much for one task.  Its sections
+are divided again, by the least hash of longer substrings, until few share a key;
+at the full length every string is a section of its own and only counted.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from functools import cmp_to_key, lru_cache
+from functools import cmp_to_key, lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +31,10 @@ from tidings.llm.frames import documents, stored
 from tidings.llm.words import mixed, slices
 
 LENGTH = 400
-#: Bytes of the short substrings whose least hash is the key.
-SEED = 24
+#: Bytes of the substrings whose least hash is the key: first the short ones, then those that divide crowded keys.
+SEEDS = (24, 300, 380, LENGTH)
+#: Most bytes of different sections that are sorted together; a key with more is divided.
+KEY_BYTES = 128 << 10
 BASE = 0x9E3779B97F4A7C15
 WRAP = (1 << 64) - 1
 PART_BYTES = 4 << 20
@@ -74,7 +80,7 @@ def _joined(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts[np.concatenate([[0], cut + 1])], starts[np.concatenate([cut, [len(starts) - 1]])] + LENGTH
 
 
-def sections(text: bytes) -> dict[str, np.ndarray]:
+def sections(text: bytes, seed: int = SEEDS[0]) -> dict[str, np.ndarray]:
     """The sections of one text and the intervals of the strings that it repeats itself.
 
     A section has its key, its hash, its start and end, and whether the text repeats all its strings itself.
@@ -88,8 +94,8 @@ def sections(text: bytes) -> dict[str, np.ndarray]:
     order = np.argsort(strings)
     same = strings[order[1:]] == strings[order[:-1]]
     own = np.unique(np.concatenate([order[1:][same], order[:-1][same]]))
-    keys = _sliding_least(substring_hashes(prefixes, SEED), LENGTH - SEED + 1)
-    first = np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1])
+    keys = _sliding_least(substring_hashes(prefixes, seed), LENGTH - seed + 1)
+    first = np.arange(len(keys)) if seed == LENGTH else np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1])
     end = np.concatenate([first[1:], [len(keys)]]) - 1 + LENGTH
     inverse = _powers(1 << max(12, int(len(prefixes)).bit_length()))[1]
     whole = mixed(mixed((prefixes[end] - prefixes[first]) * inverse[first]) + (end - first).astype(np.uint64))
@@ -172,12 +178,12 @@ def _extents(agreeing: list[int], least: list[int]) -> list[set[int]]:
     return found
 
 
-def common_strings(texts: list[bytes], key: int) -> list[tuple[int, int, int]]:
+def common_strings(texts: list[bytes], key: int, seed: int = SEEDS[0]) -> list[tuple[int, int, int]]:
     """Intervals (text, start, end) of the strings that also occur elsewhere in the texts of one key."""
     own = Suffixes(texts)
     seeds = []
     for i, text in enumerate(texts):
-        hashes = substring_hashes(prefix_hashes(np.frombuffer(text, np.uint8)), SEED).view(np.int64)
+        hashes = substring_hashes(prefix_hashes(np.frombuffer(text, np.uint8)), seed).view(np.int64)
         seeds += [(i, own.bounds[i] + int(p)) for p in np.flatnonzero(hashes == key)]
     longest = lambda agreeing: [max(a, b) for a, b in zip([0, *agreeing], [*agreeing, 0])]
     ahead, agreeing = own.sorted(seeds)
@@ -216,8 +222,19 @@ def _cut(zipped: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
     return pa.array(rows, pa.list_(pa.binary()))
 
 
-def _compared(keys: pa.Array, texts: pa.Array) -> pa.Array:
-    rows = [[{"text": i, "start": a, "end": b} for i, a, b in common_strings(t.as_py(), k.as_py())] for k, t in zip(keys, texts)]
+def _divided(texts: pa.Array, seeds: pa.Array) -> pa.Array:
+    """The sections that a longer seed makes of each text, with their bytes."""
+    rows = []
+    for text, seed in zip(texts, seeds):
+        text = text.as_py()
+        found = sections(text, seed.as_py())
+        rows.append([{"key": k, "hash": h, "start": a, "text": text[a:b]} for k, h, a, b in zip(*(found[n].tolist() for n in SECTIONS[:4]))])
+    return pa.array(rows, pa.list_(pa.struct([("key", pa.int64()), ("hash", pa.int64()), ("start", pa.int64()), ("text", pa.binary())])))
+
+
+def _compared(keys: pa.Array, texts: pa.Array, seeds: pa.Array) -> pa.Array:
+    rows = [[{"text": i, "start": a, "end": b} for i, a, b in common_strings(t.as_py(), k.as_py(), s.as_py())]
+            for k, t, s in zip(keys, texts, seeds)]
     return pa.array(rows, pa.list_(pa.struct([("text", pa.int32()), ("start", pa.int64()), ("end", pa.int64())])))
 
 
@@ -235,10 +252,49 @@ def _left_over(zipped: pa.Array, gone: pa.Array) -> pa.Array:
     return pa.array(rows, pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]))
 
 
-def _arrow(function, kind: str, *columns: str) -> Column:
+def _arrow(function, kind: str, *columns: str | Column) -> Column:
     return F.arrow_udf(function, kind)(*columns)
 
 
+def _compared_sections(pieces: DataFrame, seed: int) -> DataFrame:
+    """Intervals (doc_id, version, start, end) of the strings that sections of one key have in common."""
+    groups = pieces.groupBy("key").agg(F.collect_list(F.struct("doc_id", "version", "first", "text")).alias("g"))
+    places = F.transform("g", lambda g: F.struct(g["doc_id"], g["version"], g["first"]))
+    found = groups.select(places.alias("g"), F.explode(_arrow(
+        _compared, "array<struct<text:int,start:bigint,end:bigint>>", F.col("key"), F.col("g.text"), F.lit(seed))).alias("s"))
+    return found.select(F.get("g", F.col("s.text")).alias("g"), "s").select(
+        "g.doc_id", "g.version", (F.col("g.first") + F.col("s.start")).alias("start"), (F.col("g.first") + F.col("s.end")).alias("end"))
+
+
+def _common_strings(pieces: DataFrame) -> list[DataFrame]:
+    """Intervals of the strings that different sections have in common.
+
+    ``pieces`` has one row per different section: ``key``, ``crowded`` (whether
+    the key has too many), ``doc_id``, ``version``, ``first`` (its start) and ``text``.
+    """
+    found = [stored(_compared_sections(pieces.where("not crowded"), SEEDS[0]), "common-strings")]
+    for seed in SEEDS[1:]:
+        pieces = pieces.where("crowded")
+        if pieces.isEmpty():
+            break
+        parts = stored(pieces.select("doc_id", "version", "first", F.explode(_arrow(
+            _divided, "array<struct<key:bigint,hash:bigint,start:bigint,text:binary>>", F.col("text"), F.lit(seed))).alias("s")).select(
+            "doc_id", "version", (F.col("first") + F.col("s.start")).alias("first"), "s.key", "s.hash", "s.text"), "divided-sections")
+        contents = stored(parts.groupBy("key", "hash").agg(
+            F.count("*").alias("n"), F.min(F.struct("doc_id", "version", "first")).alias("at"), F.first(F.length("text")).alias("size")), "divided-contents")
+        found.append(parts.join(contents.where("n > 1").select("key", "hash"), ["key", "hash"]).select(
+            "doc_id", "version", F.col("first").alias("start"), (F.col("first") + F.length("text")).alias("end")))
+        if seed == LENGTH:
+            break
+        shared = contents.groupBy("key").agg(F.count("*").alias("m"), (F.sum("size") > KEY_BYTES).alias("crowded")).where("m > 1").select("key", "crowded")
+        one_each = contents.join(shared, "key").select("key", "crowded", "at.version", "at.first")
+        # One copy of each section came here, so version and start name it.
+        pieces = stored(parts.join(one_each, ["key", "version", "first"]).select(
+            "key", "crowded", "doc_id", "version", "first", "text"), "crowded-sections")
+        found.append(stored(_compared_sections(pieces.where("not crowded"), seed), "common-strings"))
+    return found
+
+
 def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and the ``kept`` bytes of every row of ``docs``.
 
@@ -255,23 +311,19 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     whole = parts.join(contents.where("n > 1").select("hash", "key"), ["hash", "key"]).select("doc_id", "version", "start", "end")
 
     # Keys with different sections: one copy of each is cut out and compared with the others.
-    shared = contents.groupBy("key").agg(F.count("*").alias("m"), F.max(F.expr("n = 1 and settled = 0")).alias("open")).where("m > 1 and open").select("key")
-    wanted = contents.join(shared, "key").select("key", "at.*").groupBy("doc_id", "version").agg(
-        F.collect_list("key").alias("keys"), F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    shared = contents.groupBy("key").agg(
+        F.count("*").alias("m"), F.max(F.expr("n = 1 and settled = 0")).alias("open"),
+        (F.sum(F.col("at.end") - F.col("at.start")) > KEY_BYTES).alias("crowded")).where("m > 1 and open").select("key", "crowded")
+    wanted = contents.join(shared, "key").select("key", "crowded", "at.*").groupBy("doc_id", "version").agg(
+        *(F.collect_list(c).alias(c) for c in ("key", "crowded", "start", "end")))
     zipped = docs.select("doc_id", "version", _arrow(_zipped, "binary", "text").alias("zipped"))
     same = lambda a, b: F.col(f"{a}.doc_id").eqNullSafe(F.col(f"{b}.doc_id")) & (F.col(f"{a}.version") == F.col(f"{b}.version"))
     # Of repeated rows any one will do.
     sources = zipped.alias("z").join(wanted.alias("w"), same("z", "w")).select("w.*", "zipped").dropDuplicates(["doc_id", "version"])
-    cut = sources.select("doc_id", "version", "keys", "starts", _arrow(_cut, "array<binary>", "zipped", "starts", "ends").alias("texts"))
-    groups = cut.select("doc_id", "version", F.explode(F.arrays_zip("keys", "starts", "texts")).alias("s")).groupBy("s.keys").agg(
-        F.collect_list(F.struct("doc_id", "version", F.col("s.starts").alias("first"), F.col("s.texts").alias("text"))).alias("g"))
-    places = F.transform("g", lambda g: F.struct(g["doc_id"], g["version"], g["first"]))
-    compared = groups.select(places.alias("g"), _arrow(
-        _compared, "array<struct<text:int,start:bigint,end:bigint>>", F.col("keys"), F.col("g.text")).alias("found"))
-    common = stored(compared.select("g", F.explode("found").alias("s"))
-                    .select(F.get("g", F.col("s.text")).alias("g"), "s").select(
-        F.col("g.doc_id").alias("doc_id"), F.col("g.version").alias("version"), (F.col("g.first") + F.col("s.start")).alias("start"),
-        (F.col("g.first") + F.col("s.end")).alias("end")), "common-strings")
+    cut = sources.select("doc_id", "version", "key", "crowded", F.col("start").alias("first"), _arrow(_cut, "array<binary>", "zipped", "start", "end").alias("text"))
+    pieces = stored(cut.select("doc_id", "version", F.explode(F.arrays_zip("key", "crowded", "first", "text")).alias("s"))
+                    .select("doc_id", "version", "s.*"), "different-sections")
+    common = reduce(DataFrame.union, _common_strings(pieces))
 
     own = found.select("doc_id", "version", F.explode(F.arrays_zip("own_start", "own_end")).alias("s")).select("doc_id", "version", "s.*")
     gone = stored(whole.union(common).union(own).distinct().groupBy("doc_id", "version").agg(
