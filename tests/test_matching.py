@@ -7,7 +7,9 @@ from tidings.functions.lookup import LiteralLookup
 from tidings.functions.text import tokenize
 from tidings.operators.posts import keyword_filter, region_column, track_filter
 
-from helpers import make_regions, make_topics
+from tidings.operators.dictionaries import Topics
+
+from helpers import TEST_TERMS, TEST_TOPICS, make_regions, make_topics
 
 
 def topic_of(spark, text, corrected=False):
@@ -80,6 +82,16 @@ def test_keyword_filter_and_track_filter(spark):
     assert tracked == [1, 2, 3, 5, 6, 7]
 
 
+def test_filters_use_terms_of_unlisted_topics(spark):
+    topics = Topics(spark, TEST_TOPICS, [*TEST_TERMS, ("delta", "Unlisted")])
+    df = spark.createDataFrame([(1, "Delta news"), (2, "other news")], "post_id bigint, text string")
+    assert [r["post_id"] for r in keyword_filter(df, topics).collect()] == [1]
+    tracked = track_filter(df, topics.term_list())
+    assert [r["post_id"] for r in tracked.collect()] == [1]
+    assert df.select(topics.topic_of(tokenize(F.col("text"))).alias("t")).where("t is not null").count() == 0
+    assert tracked._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+
+
 @settings(max_examples=10, deadline=None)
 @given(st.dictionaries(st.text(alphabet="ab#'\\[", min_size=1, max_size=6), st.integers(0, 100), max_size=60),
        st.lists(st.text(alphabet="ab#'\\[", min_size=0, max_size=6), max_size=20))

@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from tidings.plans import dashboard, feed, national, posts, quality, regional, relay, streams, timelines
+from tidings.plans import dashboard, feed, insight, national, posts, quality, regional, relay, streams, timelines
 
 from helpers import as_bag
 
@@ -64,6 +64,9 @@ PAIRS = [
     (quality.late_arrivals, quality.LATE_ARRIVALS_SQL),
     (quality.repost_share, quality.REPOST_SHARE_SQL),
     (quality.region_volume, quality.REGION_VOLUME_SQL),
+    (insight.redelivery_dedup_sentiment, insight.REDELIVERY_DEDUP_SENTIMENT_SQL),
+    (insight.topic_words, insight.TOPIC_WORDS_SQL),
+    (insight.unresolved_locations, insight.UNRESOLVED_LOCATIONS_SQL),
 ]
 
 

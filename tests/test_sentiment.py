@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidings.functions.text import tokenize
+from tidings.operators.dictionaries import Lexicon
 from tidings.operators.sentiment import polarity, with_compound
 
 from helpers import TEST_LEXICON, brute_compound, make_lexicon
@@ -71,17 +72,16 @@ def test_polarity_thresholds(spark):
     assert got == [1, 0, 0, -1, None]
 
 
-def test_joined_lexicon_scores_like_the_literal_one(spark):
-    from tidings.operators.dictionaries import load_lexicon
-    from tidings.functions.text import tokenize as tok
-
-    frame = spark.createDataFrame(TEST_LEXICON, "term string, valence double, kind string")
-    joined = load_lexicon(spark, frame, cap=3)
-    literal = load_lexicon(spark, frame)
-    assert not joined.is_literal and literal.is_literal
-    texts = ["is very good", "not good but bad", None, "", "zero", "is very good", "x y z", "good " * 40]
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string").select(
-        "i", tok(F.col("text")).alias("tokens"))
-    a = {r["i"]: r["compound"] for r in with_compound(df, "tokens", joined).collect()}
-    b = {r["i"]: r["compound"] for r in with_compound(df, "tokens", literal).collect()}
-    assert a == b and len(a) == len(texts)
+def test_large_lexicon_scores_alike_in_batch_and_on_a_stream(spark, tmp_path):
+    # Invented words that no text holds.
+    lexicon = Lexicon(spark, TEST_LEXICON + [(f"filler{i}", 1.0, "word") for i in range(60_000)])
+    texts = ["is very good", "not good but bad", None, "", "zero", "is very good", "x y z", "good " * 40, "filler59999"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    df.write.parquet(f"{tmp_path}/texts")
+    scored = lambda frame, words: with_compound(frame.select("i", tokenize(F.col("text")).alias("tokens")), "tokens", words).select("i", "compound")
+    batch = {r["i"]: r["compound"] for r in scored(df, lexicon).collect()}
+    small = {r["i"]: r["compound"] for r in scored(df, make_lexicon(spark)).collect()}
+    assert batch.pop(8) > 0 and small.pop(8) == 0 and batch == small
+    stream = scored(spark.readStream.schema(df.schema).parquet(f"{tmp_path}/texts"), lexicon)
+    stream.writeStream.format("parquet").option("checkpointLocation", f"{tmp_path}/cp").trigger(availableNow=True).start(f"{tmp_path}/out").awaitTermination()
+    assert {r["i"]: r["compound"] for r in spark.read.parquet(f"{tmp_path}/out").where("i < 8").collect()} == batch

@@ -37,6 +37,11 @@ def bucket_column(key: Column, buckets: int) -> Column:
     return F.pmod(F.crc32(F.encode(key, "UTF-8")), F.lit(buckets))
 
 
+def literal_array(values: Sequence[object], value_type: str) -> Column:
+    """An array literal of any length; the optimizer folds its one JSON string once."""
+    return F.from_json(F.lit(json.dumps(list(values), allow_nan=False)), f"array<{value_type}>")
+
+
 class LiteralLookup:
     """Key to value lookup built from ``(key, value)`` pairs.
 

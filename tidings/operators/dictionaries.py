@@ -1,39 +1,26 @@
 """Caller-supplied dictionaries: topics, regions and the sentiment lexicon.
 
-Dictionaries are small, fixed tables.  They are read once, checked against a
-row cap and turned into literal expressions, so per-post matching is a pure
-projection: no join, no shuffle, and the same plan for batch and streams.  A
-dictionary over its cap is refused rather than silently shipped to every task.
+Dictionaries are curated by people and do not grow with the posts.  They are
+read once and turned into literal expressions, so per-post matching is a pure
+projection: no join, no shuffle, and the same plan for batch and streams,
+whatever the size of a dictionary.
 """
 
 from __future__ import annotations
 
+import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.functions.lookup import LiteralLookup
-
-MAX_TOPICS = 1_000
-MAX_TERMS = 50_000
-MAX_REGIONS = 10_000
-MAX_ALIASES = 50_000
-MAX_FRAGMENTS = 10_000
-MAX_LEXICON = 50_000
+from tidings.functions.lookup import LiteralLookup, literal_array
 
 # Lexicon kinds and their codes in the lookup table.
 KIND_CODES = {"word": 0, "booster": 1, "dampener": 2, "negator": 3}
 
 
-def collect_bounded(df: DataFrame, cap: int, what: str) -> list:
-    rows = df.limit(cap + 1).collect()
-    if len(rows) > cap:
-        raise ValueError(f"{what} has more than {cap} rows; refusing to embed it in the plan")
-    return rows
-
-
 @dataclass(frozen=True)
 class Topic:
     topic: str
@@ -47,7 +34,8 @@ class Topics:
     """Topic list plus the terms that select each topic.
 
     Classification picks the matching term whose topic has the smallest
-    priority; leader ties go to the smallest ``tie_rank``.
+    priority; leader ties go to the smallest ``tie_rank``.  Terms of a topic
+    that is not listed select no topic, but the keyword and track filters use them.
     """
 
     def __init__(self, spark: SparkSession, topics: list[Topic], terms: list[tuple[str, str]], no_leader_code: int = 3):
@@ -55,11 +43,13 @@ class Topics:
         self.topics = sorted(topics, key=lambda t: t.priority)
         self.no_leader_code = no_leader_code
         by_name = {t.topic: t for t in self.topics}
-        self.terms = [(term, topic) for term, topic in terms if topic in by_name]
+        self.terms = [term for term, _ in terms]
         best: dict[str, Topic] = {}
         phrases: dict[tuple[str, ...], Topic] = {}
-        for term, topic in self.terms:
-            t = by_name[topic]
+        for term, topic in terms:
+            t = by_name.get(topic)
+            if t is None:
+                continue
             if " " in term:
                 words = tuple(w for w in term.split(" ") if w)
                 if words and (words not in phrases or t.priority < phrases[words].priority):
@@ -83,10 +73,10 @@ class Topics:
         return [t.field for t in self.topics]
 
     def term_list(self) -> list[str]:
-        return sorted({term for term, _ in self.terms})
+        return sorted(set(self.terms))
 
-    def word_term_array(self) -> Column:
-        return F.array(*[F.lit(t) for t in sorted(self.word_terms)]) if self.word_terms else F.array().cast("array<string>")
+    def term_array(self) -> Column:
+        return literal_array(self.term_list(), "string")
 
     def best_word_match(self, tokens: Column) -> Column:
         """struct(p, t) of the best topic among tokens equal to a single-word term."""
@@ -96,14 +86,11 @@ class Topics:
         """struct(p, t) of the best topic among multi-word terms found as adjacent tokens."""
         if not self.phrase_terms:
             return F.lit(None).cast("struct<p:int,t:string>")
-        padded = F.concat(F.lit(" "), F.array_join(tokens, " "), F.lit(" "))
-        ordered = sorted(self.phrase_terms.items(), key=lambda kv: (kv[1].priority, kv[0]))
-        expr = None
-        for words, t in ordered:
-            hit = F.struct(F.lit(t.priority).alias("p"), F.lit(t.topic).alias("t"))
-            cond = padded.contains(" " + " ".join(words) + " ")
-            expr = F.when(cond, hit) if expr is None else expr.when(cond, hit)
-        return expr
+        phrases = literal_array([{"p": t.priority, "t": t.topic, "words": f" {' '.join(words)} "}
+                                 for words, t in self.phrase_terms.items()], "struct<p:int,t:string,words:string>")
+        padded = F.array(F.concat(F.lit(" "), F.array_join(tokens, " "), F.lit(" ")))
+        found = F.transform(padded, lambda text: F.filter(phrases, lambda phrase: F.contains(text, phrase["words"])))
+        return F.array_min(F.transform(F.flatten(found), lambda phrase: F.struct(phrase["p"].alias("p"), phrase["t"].alias("t"))))
 
     def topic_matches(self, tokens: Column, corrected: bool = False) -> Column:
         """The post's topic as an array of zero or one elements.
@@ -195,20 +182,12 @@ class Regions:
 class Lexicon:
     """Sentiment lexicon: words with a valence, plus boosters, dampeners and negators.
 
-    A lexicon within the row cap is embedded as a literal lookup.  A larger one
-    stays a DataFrame (``frame``: term, k, v) and tokens are scored by joining
-    against it instead; see :func:`tidings.operators.sentiment.with_compound`.
+    It is embedded as a literal lookup.
     """
 
-    def __init__(self, spark: SparkSession, entries: list[tuple[str, float | None, str]] | None = None,
-                 frame: DataFrame | None = None):
-        self.frame = frame
-        self._lookup = None
-        if frame is not None:
-            self.size = None
-            return
+    def __init__(self, spark: SparkSession, entries: list[tuple[str, float | None, str]]):
         rows = []
-        for term, valence, kind in entries or []:
+        for term, valence, kind in entries:
             code = KIND_CODES.get(kind)
             if code is None or term is None:
                 continue
@@ -218,46 +197,28 @@ class Lexicon:
         self.size = len(rows)
         self._lookup = LiteralLookup(spark, sorted(rows), "struct<k:int,v:double>")
 
-    @property
-    def is_literal(self) -> bool:
-        return self._lookup is not None
-
     def entry(self, token: Column) -> Column:
-        if self._lookup is None:
-            raise ValueError("this lexicon is too large to embed; score with a join instead")
         return self._lookup.get(token)
 
 
-def lexicon_frame(lexicon: DataFrame) -> DataFrame:
-    """Lexicon rows as (term, k, v) with the kind codes of the literal lookup; invalid rows dropped."""
-    code = F.coalesce(*[F.when(F.col("kind") == kind, F.lit(c)) for kind, c in KIND_CODES.items()])
-    rows = lexicon.select("term", code.alias("k"), F.col("valence").cast("double").alias("v"))
-    rows = rows.filter(F.col("term").isNotNull() & F.col("k").isNotNull() & ((F.col("k") != 0) | F.col("v").isNotNull()))
-    return rows.select("term", "k", F.when(F.col("k") == 0, F.col("v")).alias("v")).dropDuplicates(["term"])
-
-
-def collect_all(*jobs: tuple[DataFrame, int, str]) -> list[list]:
-    """Collect several small dictionary tables concurrently, each under its row cap."""
-    if len(jobs) == 1:
-        return [collect_bounded(*jobs[0])]
-    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        return list(pool.map(lambda job: collect_bounded(*job), jobs))
+def collect_all(*tables: DataFrame) -> list[list]:
+    """The rows of several dictionary tables, read concurrently."""
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        return list(pool.map(lambda table: table.collect(), tables))
 
 
 def load_topics(spark: SparkSession, topic_list: DataFrame, topic_terms: DataFrame) -> Topics:
     topic_rows, term_rows = collect_all(
-        (topic_list.select("topic", "priority", "tie_rank", "leader_code", "field"), MAX_TOPICS, "topic_list"),
-        (topic_terms.select("term", "topic"), MAX_TERMS, "topic_terms"))
+        topic_list.select("topic", "priority", "tie_rank", "leader_code", "field"), topic_terms.select("term", "topic"))
     topics = [Topic(r["topic"], r["priority"], r["tie_rank"], r["leader_code"], r["field"]) for r in topic_rows]
     return Topics(spark, topics, [(r["term"], r["topic"]) for r in term_rows])
 
 
 def load_regions(spark: SparkSession, region_names: DataFrame, region_aliases: DataFrame,
                  gate_fragments: DataFrame | None) -> Regions:
-    jobs = [(region_names.select("region", "name", "priority"), MAX_REGIONS, "region_names"),
-            (region_aliases.select("alias", "region"), MAX_ALIASES, "region_aliases")]
+    jobs = [region_names.select("region", "name", "priority"), region_aliases.select("alias", "region")]
     if gate_fragments is not None:
-        jobs.append((gate_fragments.select("fragment", "position"), MAX_FRAGMENTS, "gate_fragments"))
+        jobs.append(gate_fragments.select("fragment", "position"))
     region_rows, alias_rows, *rest = collect_all(*jobs)
     fragments = []
     if rest:
@@ -266,10 +227,6 @@ def load_regions(spark: SparkSession, region_names: DataFrame, region_aliases: D
     return Regions(spark, regions, [(r["alias"], r["region"]) for r in alias_rows], fragments)
 
 
-def load_lexicon(spark: SparkSession, lexicon: DataFrame, cap: int | None = None) -> Lexicon:
-    """A literal lexicon when it has at most ``cap`` rows, else a joined one."""
-    cap = MAX_LEXICON if cap is None else cap
-    rows = lexicon.select("term", "valence", "kind").limit(cap + 1).collect()
-    if len(rows) > cap:
-        return Lexicon(spark, frame=lexicon_frame(lexicon))
+def load_lexicon(spark: SparkSession, lexicon: DataFrame) -> Lexicon:
+    rows = lexicon.select("term", "valence", "kind").collect()
     return Lexicon(spark, [(r["term"], r["valence"], r["kind"]) for r in rows])

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidings.functions.lookup import literal_array
 from tidings.functions.text import TRACK_WORD, location_tokens, normalize_location, tokenize, track_words
 from tidings.operators.dictionaries import Lexicon, Regions, Topics
 from tidings.operators.sentiment import (DEFAULT_RULES, NEGATIVE_THRESHOLD, POSITIVE_THRESHOLD, ScoringRules,
@@ -27,8 +28,8 @@ def language_filter(df: DataFrame, languages: Sequence[str] = DEFAULT_LANGUAGES,
 
 
 def keyword_filter(df: DataFrame, topics: Topics, text_col: str = "text") -> DataFrame:
-    """Rows with some single-word dictionary term equal to a whole token."""
-    return df.filter(F.arrays_overlap(tokenize(F.col(text_col)), topics.word_term_array()))
+    """Rows with some dictionary term equal to a whole token."""
+    return df.filter(F.arrays_overlap(tokenize(F.col(text_col)), topics.term_array()))
 
 
 def track_filter(df: DataFrame, entries: Sequence[str], text_col: str = "text") -> DataFrame:
@@ -36,26 +37,18 @@ def track_filter(df: DataFrame, entries: Sequence[str], text_col: str = "text")
 
     Words are runs of ``#?[a-z0-9_]+`` in lower case.  A plain entry word also
     matches its hashtag; an entry matches when each of its words matches some
-    word of the post, in any order.
+    word of the post, in any order.  The words of a post are extracted once.
     """
+    wanted = {tuple(sorted(set(re.findall(TRACK_WORD, entry.lower())))) for entry in entries} - {()}
+    single = literal_array(sorted(words[0] for words in wanted if len(words) == 1), "string")
+    several = literal_array(sorted(words for words in wanted if len(words) > 1), "array<string>")
+
+    def mentioned(words: Column) -> Column:
+        return F.arrays_overlap(words, single) | F.exists(several, lambda entry: F.forall(entry, lambda w: F.array_contains(words, w)))
+
     words = track_words(F.col(text_col))
-    bare = F.transform(words, lambda w: F.regexp_replace(w, "^#", ""))
-    conditions = []
-    for entry in sorted(set(entries)):
-        entry_words = sorted(set(re.findall(TRACK_WORD, entry.lower())))
-        if not entry_words:
-            continue
-        cond = None
-        for w in entry_words:
-            hit = F.array_contains(words, w) if w.startswith("#") else F.array_contains(bare, w)
-            cond = hit if cond is None else cond & hit
-        conditions.append(cond)
-    if not conditions:
-        return df.filter(F.lit(False))
-    any_entry = conditions[0]
-    for c in conditions[1:]:
-        any_entry = any_entry | c
-    return df.filter(F.col(text_col).isNotNull() & any_entry)
+    with_bare = F.transform(F.array(words), lambda ws: F.concat(ws, F.transform(ws, lambda w: F.ltrim(w, F.lit("#")))))
+    return df.filter(F.col(text_col).isNotNull() & F.exists(with_bare, mentioned))
 
 
 def region_column(location: Column, regions: Regions, gated: bool = True) -> Column:

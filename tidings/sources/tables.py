@@ -55,19 +55,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+#: Session setting: how many partitions a growing table is dealt into after reading.
+INPUT_PARTITIONS = "spark.tidings.inputPartitions"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input with fewer partitions than the cluster has cores.
+    """``df`` dealt into as many partitions as the session asks for; left as it is by default.
 
-    A large table already arrives in many splits and is left alone, so no
-    shuffle is added at scale; a small table stored as one row group would
-    otherwise run its text work in a single task.
+    The setting helps with a table stored as one small file, whose text work
+    would otherwise run in a single task.
     """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    partitions = df.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:

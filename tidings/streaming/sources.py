@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidings.sources.tables import SCHEMAS, stream_source
+from tidings.sources.tables import SCHEMAS, spread, stream_source
 
 
 def file_stream(spark: SparkSession, folder: str, schema: str, glob: str | None = None,
@@ -22,12 +22,7 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """One stored table read as a stream, with its declared schema.
 
-    A table stored as one file arrives as a single split per micro-batch, so
-    its rows are spread over the cluster's cores before the per-post work;
-    a table stored as a folder of files keeps the splits it has.
+    Like batch input, it keeps its splits unless the session asks for more partitions.
     """
     folder, glob = stream_source(spark, tables_dir, name)
-    df = file_stream(spark, folder, SCHEMAS[name], glob=glob, max_files_per_trigger=max_files_per_trigger)
-    if glob is not None:
-        df = df.repartition(spark.sparkContext.defaultParallelism)
-    return df
+    return spread(file_stream(spark, folder, SCHEMAS[name], glob=glob, max_files_per_trigger=max_files_per_trigger))
