@@ -1,4 +1,6 @@
 
+from itertools import islice, product
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,8 +76,8 @@ def test_polarity_thresholds(spark):
 
 def test_large_lexicon_scores_alike_in_batch_and_on_a_stream(spark, tmp_path):
     # Invented words that no text holds.
-    lexicon = Lexicon(spark, TEST_LEXICON + [(f"filler{i}", 1.0, "word") for i in range(60_000)])
-    texts = ["is very good", "not good but bad", None, "", "zero", "is very good", "x y z", "good " * 40, "filler59999"]
+    lexicon = Lexicon(spark, TEST_LEXICON + [("".join(w), 1.0, "word") for w in islice(product("qxjzkvw", repeat=6), 60_000)])
+    texts = ["is very good", "not good but bad", None, "", "zero", "is very good", "x y z", "good " * 40, "qqqqqx"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
     df.write.parquet(f"{tmp_path}/texts")
     scored = lambda frame, words: with_compound(frame.select("i", tokenize(F.col("text")).alias("tokens")), "tokens", words).select("i", "compound")
