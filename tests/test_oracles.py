@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from tidings.plans import dashboard, feed, insight, national, posts, quality, regional, relay, streams, timelines
+from tidings.plans import dashboard, feed, history, insight, national, posts, quality, regional, relay, streams, timelines
 
 from helpers import as_bag
 
@@ -67,6 +67,11 @@ PAIRS = [
     (insight.redelivery_dedup_sentiment, insight.REDELIVERY_DEDUP_SENTIMENT_SQL),
     (insight.topic_words, insight.TOPIC_WORDS_SQL),
     (insight.unresolved_locations, insight.UNRESOLVED_LOCATIONS_SQL),
+    (history.daily_sentiment, history.DAILY_SENTIMENT_SQL),
+    (history.snapshot_audit, history.SNAPSHOT_AUDIT_SQL),
+    (streams.national_line_stream, streams.NATIONAL_LINE_STREAM_SQL),
+    (streams.top_hashtags, streams.TOP_HASHTAGS_SQL),
+    (timelines.topic_share_timeline, timelines.TOPIC_SHARE_TIMELINE_SQL),
 ]
 
 

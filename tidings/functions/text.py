@@ -54,6 +54,16 @@ def split_tokens(cleaned: Column | str) -> Column:
     return F.array_remove(F.split(F.lower(_col(cleaned)), " "), "")
 
 
+def whitespace_tokens(line: Column | str) -> Column:
+    """Lower-case a line as it is, without cleaning, and split it at any whitespace."""
+    return F.array_remove(F.split(F.lower(_col(line)), _WHITESPACE_RUN), "")
+
+
+def hashtags(text: Column | str) -> Column:
+    """The different hashtags of a raw post: ``#`` and the letters after it, in lower case."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(_kept(_col(text), _POST_RUN)), F.lit("#[a-z]+"), 0))
+
+
 def tokenize(text: Column | str) -> Column:
     """Tokens of a raw post: :func:`clean_text`, lower-cased, split at spaces.
 

@@ -81,18 +81,21 @@ def tick_grid(spark, bounds: tuple[int, int] | None, tick_seconds: int) -> DataF
 
 
 def running_totals(df: DataFrame, keys: Sequence[str], order_col: str, value_cols: Sequence[str],
-                   block_rows: int, step: int) -> DataFrame:
-    """Running sums of ``value_cols`` over ``order_col`` within ``keys``, as a two-level prefix sum."""
+                   block_rows: int, step: int, carry: Sequence[str] = ()) -> DataFrame:
+    """Running sums of ``value_cols`` over ``order_col`` within ``keys``, as a two-level prefix sum.
+
+    Columns named in ``carry`` are passed through.
+    """
     block = F.floor(F.col(order_col) / F.lit(step * block_rows)).cast("bigint")
     blocked = df.withColumn("_block", block)
     inner = Window.partitionBy(*keys, "_block").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-    local = blocked.select(*keys, order_col, "_block", *[F.sum(c).over(inner).alias(c) for c in value_cols])
+    local = blocked.select(*keys, order_col, "_block", *carry, *[F.sum(c).over(inner).alias(c) for c in value_cols])
     block_sums = blocked.groupBy(*keys, "_block").agg(*[F.sum(c).alias(c) for c in value_cols])
     before = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = block_sums.select(*keys, "_block",
                                 *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_off{c}") for c in value_cols])
     joined = local.join(offsets, [*keys, "_block"], "left")
-    return joined.select(*keys, order_col, *[(F.col(c) + F.col(f"_off{c}")).alias(c) for c in value_cols])
+    return joined.select(*keys, order_col, *carry, *[(F.col(c) + F.col(f"_off{c}")).alias(c) for c in value_cols])
 
 
 def _cumulative_grid(per_tick: DataFrame, grid: DataFrame, topics: Topics, tick_seconds: int,
@@ -119,6 +122,18 @@ def topic_timeline(scored: DataFrame, topics: Topics, tick_seconds: int) -> Data
     return cumulative.select(F.timestamp_micros("tick_us").alias("tick"), F.inline(_topic_cells(topics)))
 
 
+def topic_shares(posts: DataFrame, topics: Topics, tick_seconds: int) -> DataFrame:
+    """(tick, topic, n_posts, share): each topic's posts so far and their share of all, at every tick of the grid."""
+    per_tick = per_tick_totals(posts.withColumn("polarity", F.lit(0)), topics, tick_seconds)
+    grid = tick_grid(posts.sparkSession, tick_bounds(per_tick), tick_seconds)
+    cumulative = _cumulative_grid(per_tick, grid, topics, tick_seconds)
+    counts = [F.col(_count_name(i)) for i in range(len(topics.topics))]
+    total = sum(counts[1:], counts[0]).cast("double")
+    cells = F.array(*[F.struct(F.lit(t.topic).alias("topic"), n.alias("n_posts"), (n / total).alias("share"))
+                      for t, n in zip(topics.topics, counts)])
+    return cumulative.select(F.timestamp_micros("tick_us").alias("tick"), F.inline(cells))
+
+
 def region_topic_timeline(scored: DataFrame, topics: Topics, region: str, tick_seconds: int) -> DataFrame:
     """(tick, region, topic, sentiment) for one region; the grid spans the posts of all regions."""
     per_tick_all = per_tick_totals(scored, topics, tick_seconds, keys=["region"])

@@ -14,14 +14,16 @@ from tidings.operators.aggregates import with_mean
 from tidings.plans.feed import FEED_INGEST_SQL
 from tidings.plans.national import NATIONAL_SENTIMENT_SQL, TOPIC_TOTALS_SQL
 from tidings.plans.regional import REGION_TOPIC_TOTALS_SQL, REGIONAL_SENTIMENT_SQL
-from tidings.plans.sql_common import FEED_POSTS_SOURCE, GRID_TEMPLATE, NATIONAL_TEMPLATE, scored_over
+from tidings.plans.sql_common import (FEED_POSTS_SOURCE, GRID_TEMPLATE, NATIONAL_TEMPLATE, RELAY_SOURCE,
+                                      SCORED_POSTS_SQL, scored_over)
 from tidings.session import run_folder
 from tidings.sources.feed import path_exists
+from tidings.sources.relay import write_lines
 from tidings.sources.tables import TableSet
 from tidings.streaming import sentiment as jobs
 from tidings.streaming.jobs import (DEFAULT_TRIGGER, UNTIL_CAUGHT_UP, latest_snapshot_rows, read_snapshots,
                                    run_until_caught_up)
-from tidings.streaming.sources import table_stream
+from tidings.streaming.sources import file_stream, table_stream
 
 
 def _drain(queries) -> None:
@@ -137,6 +139,31 @@ def regional_line_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
         "region", "topic", "polarity_sum", "n_posts", "sentiment")
 
 
+def national_line_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals and mean per topic of all relayed lines, read as a stream from a folder of text files.
+
+    The view ``topics`` follows the stream; payloads go to an outbox table.
+    """
+    tables = TableSet(spark, tables_dir)
+    folder = run_folder(spark, "national_line_stream")
+    write_lines(tables.relay_lines, f"{folder}/lines", "value")
+    _drain(jobs.start_national_lines(file_stream(spark, f"{folder}/lines", "value string", fmt="text"), tables.topics,
+                                     tables.lexicon, checkpoint=f"{folder}/checkpoint", snapshot_path=f"{folder}/snapshots",
+                                     deliver=jobs.outbox_delivery(spark, f"{folder}/outbox", "national"),
+                                     trigger=UNTIL_CAUGHT_UP))
+    return _last_published(spark, folder, "topic string", with_mean).select("topic", "polarity_sum", "n_posts", "sentiment")
+
+
+def top_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten hashtags used in most English posts, after streaming the whole post log."""
+    folder = run_folder(spark, "top_hashtags")
+    _drain(jobs.start_top_hashtags(table_stream(spark, tables_dir, "post_log"), checkpoint=f"{folder}/checkpoint",
+                                   snapshot_path=f"{folder}/snapshots",
+                                   deliver=jobs.outbox_delivery(spark, f"{folder}/outbox", "hashtags"),
+                                   trigger=UNTIL_CAUGHT_UP))
+    return _last_published(spark, folder, "hashtag string", jobs.top_hashtags).select("rank", "hashtag", "n_posts")
+
+
 def stream_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Relay lines copied by a checkpointed stream, one row per input row."""
     folder = run_folder(spark, "stream_lines")
@@ -196,3 +223,18 @@ FEED_REGIONAL_SENTIMENT_SQL = scored_over(FEED_POSTS_SOURCE) + GRID_TEMPLATE.for
 SELECT g.region, g.topic, g.polarity_sum, g.n_posts, g.sentiment, l.leader
 FROM grid g JOIN leaders l ON g.region = l.region
 """
+
+# Every line break inside a stored value starts a line of its own.
+_LINES = r"(SELECT line_id, received_at, unnest(regexp_split_to_array(value, '\r\n|\n|\r')) AS value FROM relay_lines)"
+
+NATIONAL_LINE_STREAM_SQL = scored_over(RELAY_SOURCE.replace("relay_lines", _LINES)) + """
+SELECT topic, sum(polarity)::BIGINT AS polarity_sum, count(*)::BIGINT AS n_posts, sum(polarity)::DOUBLE / count(*) AS sentiment
+FROM enriched GROUP BY topic
+"""
+
+TOP_HASHTAGS_SQL = SCORED_POSTS_SQL + """
+, tags AS (SELECT DISTINCT rid, unnest(regexp_extract_all(lower(clean), '#[a-z]+')) AS hashtag FROM base WHERE lang = 'en'),
+counts AS (SELECT hashtag, count(*)::BIGINT AS n_posts FROM tags GROUP BY hashtag)
+SELECT row_number() OVER (ORDER BY n_posts DESC, hashtag)::INTEGER AS rank, hashtag, n_posts
+FROM counts ORDER BY rank LIMIT 10
+"""

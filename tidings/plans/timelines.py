@@ -17,6 +17,14 @@ def sentiment_timeline(spark: SparkSession, tables_dir: str, tick_seconds: int =
     return tl.topic_timeline(scored, tables.topics, tick_seconds).select("tick", "topic", "sentiment")
 
 
+def topic_share_timeline(spark: SparkSession, tables_dir: str, tick_seconds: int = 5) -> DataFrame:
+    """Each topic's share of all classified posts so far at every tick (5 s by default)."""
+    tables = TableSet(spark, tables_dir)
+    # Only topic and time are used, so the scoring drops out of the plan.
+    posts = scored_posts(tables.post_log, tables.topics, tables.lexicon, keep=("ts",)).select("ts", "topic")
+    return tl.topic_shares(posts, tables.topics, tick_seconds)
+
+
 def _regional_scored(tables: TableSet) -> DataFrame:
     return scored_posts(tables.post_log, tables.topics, tables.lexicon, regions=tables.regions,
                         keep=("ts",), require_region=True)
@@ -94,3 +102,13 @@ SELECT make_timestamp(tick_us) AS tick, region, CASE WHEN sentiment > 0 THEN top
        CASE WHEN sentiment > 0 THEN leader_code ELSE 3 END AS leader_code
 FROM ranked WHERE rk = 1
 """
+
+TOPIC_SHARE_TIMELINE_SQL = _timeline_sql(5, regional=False) + """
+, per_tick AS (SELECT tick_us, topic, count(*) AS n FROM ticked GROUP BY ALL),
+running AS (
+    SELECT t.tick_us, tl.topic, sum(coalesce(p.n, 0)) OVER (PARTITION BY tl.topic ORDER BY t.tick_us) AS n
+    FROM ticks t CROSS JOIN topic_list tl LEFT JOIN per_tick p ON p.tick_us = t.tick_us AND p.topic = tl.topic
+)
+SELECT make_timestamp(tick_us) AS tick, topic, n::BIGINT AS n_posts, n::DOUBLE / sum(n) OVER (PARTITION BY tick_us) AS share
+FROM running
+"""

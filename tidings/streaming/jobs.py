@@ -35,9 +35,12 @@ Payload = Callable[[DataFrame], str]
 Delivery = Callable[[int, str], None]
 
 
-def publish_batch(report: Report, snapshot_path: str, payload: Payload | None = None,
-                  deliver: Delivery | None = None) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function that writes one snapshot per non-empty batch and delivers it."""
+def publish_batch(report: Report, snapshot_path: str, payload: Payload | None = None, deliver: Delivery | None = None,
+                  written: Callable[[str], None] | None = None) -> Callable[[DataFrame, int], None]:
+    """The ``foreachBatch`` function that writes one snapshot per non-empty batch and delivers it.
+
+    ``written`` is called with the snapshot's own folder before the delivery.
+    """
 
     def handle(totals: DataFrame, batch_id: int) -> None:
         # The batch is read several times below; persisting it runs the
@@ -47,14 +50,18 @@ def publish_batch(report: Report, snapshot_path: str, payload: Payload | None =
             if totals.isEmpty():
                 return
             snapshot = report(totals).withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
-            (snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(snapshot_path))
-            if deliver is not None and payload is not None:
-                try:
-                    deliver(batch_id, payload(snapshot.drop("batch_id")))
-                except Exception:
-                    log.exception("delivery of snapshot %s failed; the stream goes on", batch_id)
-            snapshot.unpersist()
+            try:
+                (snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy("batch_id").parquet(snapshot_path))
+                if written is not None:
+                    written(f"{snapshot_path}/batch_id={batch_id}")
+                if deliver is not None and payload is not None:
+                    try:
+                        deliver(batch_id, payload(snapshot.drop("batch_id")))
+                    except Exception:
+                        log.exception("delivery of snapshot %s failed; the stream goes on", batch_id)
+            finally:
+                snapshot.unpersist()
         finally:
             totals.unpersist()
 
@@ -64,7 +71,8 @@ def publish_batch(report: Report, snapshot_path: str, payload: Payload | None =
 def start_totals_stream(scored: DataFrame, keys: Sequence[str], *, checkpoint: str, snapshot_path: str,
                         report: Report, payload: Payload | None = None, deliver: Delivery | None = None,
                         trigger: dict | None = None, query_name: str | None = None,
-                        state_partitions: int = STATE_PARTITIONS) -> StreamingQuery:
+                        state_partitions: int = STATE_PARTITIONS,
+                        written: Callable[[str], None] | None = None) -> StreamingQuery:
     """Start all-time polarity totals over ``scored`` (a stream with a ``polarity`` column).
 
     The totals state has at most regions x topics keys, so it is kept in a
@@ -73,7 +81,7 @@ def start_totals_stream(scored: DataFrame, keys: Sequence[str], *, checkpoint: s
     totals = polarity_totals(scored, keys)
     writer = (totals.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(publish_batch(report, snapshot_path, payload, deliver))
+              .foreachBatch(publish_batch(report, snapshot_path, payload, deliver, written))
               .trigger(**(trigger or DEFAULT_TRIGGER)))
     if query_name:
         writer = writer.queryName(query_name)

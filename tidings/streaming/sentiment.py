@@ -9,22 +9,29 @@ result.
 from __future__ import annotations
 
 import datetime as dt
+import json
+import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidings.functions.text import hashtags, whitespace_tokens
 from tidings.operators.aggregates import fill_region_grid, fill_topics, with_mean
 from tidings.operators.dictionaries import Lexicon, Regions, Topics
-from tidings.operators.posts import scored_posts
+from tidings.operators.posts import language_filter, scored_posts
+from tidings.operators.sentiment import polarity, with_compound
 from tidings.plans.national import national_payload_frame
 from tidings.plans.regional import grid_report, regional_payload_frame
 from tidings.plans.relay import scored_lines
 from tidings.sources import feed as feed_ops
-from tidings.sources.relay import encode_line
+from tidings.sources.relay import encode_line, tag_text
 from tidings.sources.tables import SNAPSHOTS_SCHEMA
-from tidings.streaming.jobs import Delivery, start_totals_stream
+from tidings.streaming.jobs import DEFAULT_TRIGGER, Delivery, publish_batch, start_totals_stream
+
+log = logging.getLogger(__name__)
+
 
 def national_report(topics: Topics) -> Callable[[DataFrame], DataFrame]:
     return lambda totals: fill_topics(totals, topics).select("topic", "polarity_sum", "n_posts", "sentiment")
@@ -122,6 +129,62 @@ def start_line_sentiment(lines: DataFrame, topics: Topics, lexicon: Lexicon, reg
                                report=lambda totals: with_mean(totals), trigger=trigger)
 
 
+def log_topics(rows: list[Row]) -> None:
+    log.info("topics: %s", ", ".join(f"{r['topic']} {r['sentiment']}" for r in rows))
+
+
+def start_national_lines(lines: DataFrame, topics: Topics, lexicon: Lexicon, *, checkpoint: str, snapshot_path: str,
+                         view: str = "topics", show: Callable[[list[Row]], None] = log_topics,
+                         deliver: Delivery | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """The national stream job over relayed text lines (``value``), tagged or not.
+
+    After each non-empty batch the temporary view ``view`` (topic, sentiment)
+    is replaced in the session that starts the job, shown in topic order, and
+    the national payload is delivered.  The view reads the written snapshot,
+    so it stays valid after the batch.
+    """
+    spark = lines.sparkSession
+    tokens = lines.select(whitespace_tokens(tag_text(F.col("value"))).alias("tokens"))
+    classified = tokens.select("tokens", F.explode(topics.topic_matches(F.col("tokens"))).alias("topic"))
+    scored = with_compound(classified, "tokens", lexicon).select("topic", polarity(F.col("compound")).alias("polarity"))
+    body = national_form_body(topics)
+
+    def replace_view(snapshot: str) -> None:
+        spark.read.parquet(snapshot).select("topic", "sentiment").createOrReplaceTempView(view)
+        show(spark.table(view).orderBy("topic").collect())
+
+    return start_totals_stream(scored, ["topic"], checkpoint=checkpoint, snapshot_path=snapshot_path, report=with_mean,
+                               payload=lambda snapshot: body(fill_topics(snapshot, topics)), deliver=deliver,
+                               trigger=trigger, written=replace_view)
+
+
+def top_hashtags(counts: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` hashtags with most posts, numbered; ties go to the smaller hashtag."""
+    order = [F.desc("n_posts"), F.asc("hashtag")]
+    return counts.orderBy(*order).limit(n).select(
+        F.row_number().over(Window.orderBy(*order)).alias("rank"), "hashtag", "n_posts")
+
+
+def hashtag_json(top: DataFrame) -> str:
+    """JSON object text ``{hashtag: posts}`` in rank order."""
+    return json.dumps({r["hashtag"]: r["n_posts"] for r in top.orderBy("rank").collect()})
+
+
+def start_top_hashtags(posts: DataFrame, *, checkpoint: str, snapshot_path: str, deliver: Delivery | None = None,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Posts per hashtag since the start; the ten most used are published after each non-empty batch.
+
+    The state grows with the number of different hashtags, so it keeps the
+    session's number of shuffle partitions.
+    """
+    english = language_filter(posts).where("text is not null")
+    counts = english.select(F.explode(hashtags("text")).alias("hashtag")).groupBy("hashtag").agg(
+        F.count(F.lit(1)).alias("n_posts"))
+    return (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+            .foreachBatch(publish_batch(top_hashtags, snapshot_path, hashtag_json, deliver))
+            .trigger(**(trigger or DEFAULT_TRIGGER)).start())
+
+
 def start_quarantine(feed: DataFrame, quarantine_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append rejected feed records (``seq``, raw ``value``) to a quarantine table, exactly once."""
     decoded = feed_ops.decode_feed(feed)
@@ -167,7 +230,6 @@ def start_feed_national(feed: DataFrame, topics: Topics, lexicon: Lexicon, *, ch
                         snapshot_path: str, quarantine_path: str, trigger: dict | None = None) -> list[StreamingQuery]:
     """Raw feed to national totals, as client relay and stream job together produce them."""
     from tidings.functions.text import split_tokens
-    from tidings.operators.sentiment import polarity, with_compound
 
     lines = feed_lines(feed, None)
     tokens = lines.select(split_tokens(F.col("value")).alias("tokens"))
