@@ -19,8 +19,8 @@ def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return jaccard_join.keep_one_per_component(docs)
+    """Keep one document of each group of near copies: those that share 80 percent of their 5-word runs."""
+    return jaccard_join.keep_one_per_component(docs, shingle=5, similarity=80)
 
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

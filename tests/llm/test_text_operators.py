@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidings.llm import (decontamination, html_text, jaccard_join, language_model, licenses, packing, quality_rules,
                          repeated_passages, repeated_strings, secrets)
 from tidings.llm.components import components
@@ -83,6 +84,13 @@ def test_components_equal_all_pairs(docs, rows):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group.values())) and kept.columns == docs.columns
 
 
+def test_pipeline_drops_copies_with_a_fifth_more_text(spark):
+    text = lambda a, b: " ".join(f"w{i}" for i in range(a, b))
+    docs = spark.createDataFrame([(1, text(0, 200)), (2, text(0, 240)), (3, text(1000, 1200)), (4, text(1000, 1270))], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.near_duplicates(spark, docs, "").collect()) == [1, 3, 4]
+    assert jaccard_join.keep_one_per_component(docs).count() == 4
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(60).selectExpr("id as a", "id + 1 as b").union(spark.createDataFrame([(90, 80)], "a long, b long"))
     found = {r.node: r.component for r in components(links).collect()}

@@ -1,6 +1,6 @@
 """Documents whose word n-grams nearly agree, without comparing all pairs.
 
-A document is the set of its 4-word shingles.  The shingle hashes are dealt
+A document is the set of its shingles (runs of a few words).  The shingle hashes are dealt
 into parts, and each part keeps the XOR of its hashes: a parity sketch, in
 which a shingle that two documents share leaves no difference.  Two sets that
 differ in d shingles differ in at most d parts, and in at most d bits of a
@@ -20,6 +20,9 @@ different components are compared as well, so no link between groups is lost.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -29,8 +32,8 @@ from tidings.llm.components import components
 from tidings.llm.frames import documents, free_name, sent_if_small, stored
 from tidings.llm.words import chained, hashed, mixed, slices, split_words
 
+#: Words in a shingle and least similarity in percent, unless a caller asks for others.
 SHINGLE = 4
-#: Least similarity in percent.
 SIMILARITY = 85
 #: Upper size of each band over its lower size, and parts to spare for each one that may differ.
 BAND = 1.7
@@ -40,15 +43,15 @@ SKETCH = 8
 SKETCHED = "struct<n_shingles:bigint,low:bigint,high:bigint,bits:array<bigint>,keys:array<bigint>,spare:array<int>>"
 
 
-def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
+def shingle_sets(texts: pa.Array, shingle: int = SHINGLE) -> list[np.ndarray]:
     """Sorted distinct hashes of each text's shingles; a shorter text is one shingle, an empty one none."""
     words, bounds = split_words(texts)
     hashes = hashed(words)
-    runs = chained(hashes, SHINGLE)
+    runs = chained(hashes, shingle)
     sets = []
     for start, end in zip(bounds[:-1], bounds[1:]):
-        if end - start >= SHINGLE:
-            sets.append(np.unique(runs[start : end - SHINGLE + 1]))
+        if end - start >= shingle:
+            sets.append(np.unique(runs[start : end - shingle + 1]))
         else:
             sets.append(chained(hashes[start:end], end - start) + np.uint64(end - start) if end > start else runs[:0])
     return sets
@@ -67,7 +70,7 @@ def part_keys(shingles: np.ndarray, similarity: int = SIMILARITY) -> tuple[np.nd
     size = len(shingles)
     keys, spare = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     band = int(np.log(max(size, 1)) / np.log(BAND))
-    for b in (band, band + 1):  # a larger partner may lie in the next band
+    for b in count(band):  # a larger partner may lie in a later band
         low, high = int(np.ceil(BAND**b)), int(np.ceil(BAND ** (b + 1)))
         if not size or size * 100 < similarity * low:
             break
@@ -90,47 +93,56 @@ def bit_sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(np.bincount(place.astype(np.int64), minlength=64 * SKETCH) & 1 == 1).view(np.int64)
 
 
-def _sketched(texts: pa.Array) -> pa.Array:
-    rows = []
-    for part in slices(texts):
-        for s in shingle_sets(part):
-            keys, spare = part_keys(s)
-            # Two independent sums identify the set, so equal sets need no comparison.
-            rows.append({"n_shingles": len(s), "low": int(mixed(s).sum().view(np.int64)), "high": int(mixed(~s).sum().view(np.int64)),
-                         "bits": bit_sketch(s), "keys": keys.view(np.int64), "spare": spare})
-    return pa.array(rows, pa.struct([("n_shingles", pa.int64()), ("low", pa.int64()), ("high", pa.int64()),
-                                     ("bits", pa.list_(pa.int64())), ("keys", pa.list_(pa.int64())), ("spare", pa.list_(pa.int32()))]))
+def _sketched(shingle: int, similarity: int) -> Callable[[pa.Array], pa.Array]:
+    def sketched(texts: pa.Array) -> pa.Array:
+        rows = []
+        for part in slices(texts):
+            for s in shingle_sets(part, shingle):
+                keys, spare = part_keys(s, similarity)
+                # Two independent sums identify the set, so equal sets need no comparison.
+                rows.append({"n_shingles": len(s), "low": int(mixed(s).sum().view(np.int64)), "high": int(mixed(~s).sum().view(np.int64)),
+                             "bits": bit_sketch(s), "keys": keys.view(np.int64), "spare": spare})
+        return pa.array(rows, pa.struct([("n_shingles", pa.int64()), ("low", pa.int64()), ("high", pa.int64()),
+                                         ("bits", pa.list_(pa.int64())), ("keys", pa.list_(pa.int64())), ("spare", pa.list_(pa.int32()))]))
+
+    return sketched
+
+
+def _packed_set(shingle: int) -> Callable[[pa.Array], pa.Array]:
+    def packed(texts: pa.Array) -> pa.Array:
+        return pa.array([s.tobytes() for part in slices(texts) for s in shingle_sets(part, shingle)], pa.binary())
 
+    return packed
 
-def _packed_set(texts: pa.Array) -> pa.Array:
-    return pa.array([s.tobytes() for part in slices(texts) for s in shingle_sets(part)], pa.binary())
 
+def _similar(similarity: int) -> Callable[[pa.Array, pa.Array], pa.Array]:
+    def similar(left: pa.Array, right: pa.Array) -> pa.Array:
+        found = []
+        for a, b in zip(left, right):
+            a, b = (np.frombuffer(x.as_py(), np.uint64) for x in (a, b))
+            shared = len(np.intersect1d(a, b, assume_unique=True))
+            found.append(100 * shared >= similarity * (len(a) + len(b) - shared))
+        return pa.array(found, pa.bool_())
 
-def _similar(left: pa.Array, right: pa.Array) -> pa.Array:
-    found = []
-    for a, b in zip(left, right):
-        a, b = (np.frombuffer(x.as_py(), np.uint64) for x in (a, b))
-        shared = len(np.intersect1d(a, b, assume_unique=True))
-        found.append(100 * shared >= SIMILARITY * (len(a) + len(b) - shared))
-    return pa.array(found, pa.bool_())
+    return similar
 
 
-def _may_be_similar(a: str, b: str) -> Column:
+def _may_be_similar(a: str, b: str, similarity: int) -> Column:
     """Whether sizes and short sketches of two rows allow the similarity asked for."""
     n_a, n_b = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
     differ = sum((F.bit_count(F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])) for i in range(SKETCH)), F.lit(0))
-    return (100 * F.least(n_a, n_b) >= SIMILARITY * F.greatest(n_a, n_b)) & (
-        (100 + SIMILARITY) * differ <= (100 - SIMILARITY) * (n_a + n_b))
+    return (100 * F.least(n_a, n_b) >= similarity * F.greatest(n_a, n_b)) & (
+        (100 + similarity) * differ <= (100 - similarity) * (n_a + n_b))
 
 
-def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame, shingle: int, similarity: int) -> DataFrame:
     """The pairs (a, b) of document ids whose shingle sets are similar."""
     pairs = stored(pairs.select("a", "b").distinct(), "pairs")
     ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "pair-ids")
-    sets = stored(docs.join(sent_if_small(ids), "doc_id").select("doc_id", F.arrow_udf(_packed_set, "binary")("text").alias("shingles")).distinct(), "shingle-sets")
+    sets = stored(docs.join(sent_if_small(ids), "doc_id").select("doc_id", F.arrow_udf(_packed_set(shingle), "binary")("text").alias("shingles")).distinct(), "shingle-sets")
     joined = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
               .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b"))
-    return stored(joined.where(F.arrow_udf(_similar, "boolean")("left", "right")).select("a", "b"), "similar-pairs")
+    return stored(joined.where(F.arrow_udf(_similar(similarity), "boolean")("left", "right")).select("a", "b"), "similar-pairs")
 
 
 def _agreeing(sets: DataFrame) -> DataFrame:
@@ -142,17 +154,20 @@ def _agreeing(sets: DataFrame) -> DataFrame:
     return stored(common.withColumn("place", place).where("place > int(spare / 64)").select("doc_id", "key"), "agreeing-parts")
 
 
-def similar_components(docs: DataFrame) -> DataFrame:
+def similar_components(docs: DataFrame, shingle: int = SHINGLE, similarity: int = SIMILARITY) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``.
 
     ``docs`` has ``doc_id`` and ``text``.  Documents are linked when their
-    shingle sets have a Jaccard similarity of at least 85 percent; the
-    component is named by the smallest id that links reach.  A document without
-    words is linked with nothing.  Rows that share an id count as one document
-    for linking; rows without an id are linked with nothing and get a null component.
+    sets of ``shingle``-word runs have a Jaccard similarity of at least
+    ``similarity`` percent (1 to 100); the component is named by the smallest
+    id that links reach.  A document without words is linked with nothing.
+    Rows that share an id count as one document for linking; rows without an
+    id are linked with nothing and get a null component.
     """
+    if shingle < 1 or not 1 <= similarity <= 100:
+        raise ValueError("shingle must be at least 1 and similarity from 1 to 100")
     docs = docs.select(F.col("doc_id"), "text")
-    found = stored(docs.select("doc_id", F.arrow_udf(_sketched, SKETCHED)("text").alias("s")).select("doc_id", "s.*"), "sketches")
+    found = stored(docs.select("doc_id", F.arrow_udf(_sketched(shingle, similarity), SKETCHED)("text").alias("s")).select("doc_id", "s.*"), "sketches")
     named = found.where("doc_id is not null and n_shingles > 0")
     digest = ["n_shingles", "low", "high"]
     firsts = stored(named.groupBy(*digest).agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")), "distinct-sets")
@@ -172,8 +187,8 @@ def similar_components(docs: DataFrame) -> DataFrame:
     to_leader = stored(agreeing.join(leaders, "key").where("doc_id != leader").select(
         F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct(), "leader-pairs")
     left, right = sketches.alias("l"), sketches.alias("r")
-    likely = to_leader.join(left, F.col("a") == F.col("l.doc_id")).join(right, F.col("b") == F.col("r.doc_id")).where(_may_be_similar("l", "r"))
-    links = _verified(likely, originals)
+    likely = to_leader.join(left, F.col("a") == F.col("l.doc_id")).join(right, F.col("b") == F.col("r.doc_id")).where(_may_be_similar("l", "r", similarity))
+    links = _verified(likely, originals, shingle, similarity)
 
     # What is left to compare: documents that share a part but not yet a component.
     own = components(links)
@@ -184,8 +199,8 @@ def similar_components(docs: DataFrame) -> DataFrame:
     main = open_parts.where("doc_id = leader").select("key", F.col("component").alias("main"))
     apart = open_parts.join(main, "key").where("component != main")
     across = apart.alias("l").join(open_parts.alias("r"), (F.col("l.key") == F.col("r.key")) & (
-        F.col("l.component") != F.col("r.component")) & _may_be_similar("l", "r"))
-    more = _verified(across.select(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b")), originals)
+        F.col("l.component") != F.col("r.component")) & _may_be_similar("l", "r", similarity))
+    more = _verified(across.select(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b")), originals, shingle, similarity)
 
     everything = links.union(more).union(repeats.select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
     component = components(everything)
@@ -193,13 +208,13 @@ def similar_components(docs: DataFrame) -> DataFrame:
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
-def keep_one_per_component(docs: DataFrame) -> DataFrame:
+def keep_one_per_component(docs: DataFrame, shingle: int = SHINGLE, similarity: int = SIMILARITY) -> DataFrame:
     """The document with the smallest id of each component, with all its columns.
 
     Of repeated rows with that id one is kept; rows without an id all stay.
     """
     name, row = free_name(docs, "component_id"), free_name(docs, "row_of_id")
-    dropped = stored(similar_components(docs).where("doc_id != component_id").select(F.col("doc_id")).distinct(), "near-duplicates")
+    dropped = stored(similar_components(docs, shingle, similarity).where("doc_id != component_id").select(F.col("doc_id")).distinct(), "near-duplicates")
     kept = docs.join(sent_if_small(dropped), "doc_id", "left_anti")
     repeated = stored(docs.groupBy("doc_id").agg(F.count("*").alias(name)).where(f"{name} > 1 and doc_id is not null").select("doc_id"), "repeated-ids")
     again = kept.join(sent_if_small(repeated), "doc_id", "left_semi").withColumn(
