@@ -91,6 +91,15 @@ def test_pipeline_drops_copies_with_a_fifth_more_text(spark):
     assert jaccard_join.keep_one_per_component(docs).count() == 4
 
 
+def test_different_texts_with_one_id_all_stay(spark):
+    text = lambda a: " ".join(f"w{i}" for i in range(a, a + 100))
+    rows = [(7, text(0)), (7, text(1000)), (7, text(2000)), (7, text(2000)), (9, text(0) + " more"), (None, text(0)), (None, text(0))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted(tuple(r) for r in jaccard_join.keep_one_per_component(docs).where("doc_id is not null").collect())
+    assert found == sorted([(7, text(0)), (7, text(1000)), (7, text(2000))])
+    assert jaccard_join.keep_one_per_component(docs).where("doc_id is null").count() == 2
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(60).selectExpr("id as a", "id + 1 as b").union(spark.createDataFrame([(90, 80)], "a long, b long"))
     found = {r.node: r.component for r in components(links).collect()}

@@ -211,15 +211,26 @@ def similar_components(docs: DataFrame, shingle: int = SHINGLE, similarity: int
 def keep_one_per_component(docs: DataFrame, shingle: int = SHINGLE, similarity: int = SIMILARITY) -> DataFrame:
     """The document with the smallest id of each component, with all its columns.
 
-    Of repeated rows with that id one is kept; rows without an id all stay.
+    A document is told by its id and a hash of its text, so different texts
+    that share an id are different documents.  Of rows equal in both one is
+    kept; rows without an id all stay.
     """
-    name, row = free_name(docs, "component_id"), free_name(docs, "row_of_id")
-    dropped = stored(similar_components(docs, shingle, similarity).where("doc_id != component_id").select(F.col("doc_id")).distinct(), "near-duplicates")
-    kept = docs.join(sent_if_small(dropped), "doc_id", "left_anti")
-    repeated = stored(docs.groupBy("doc_id").agg(F.count("*").alias(name)).where(f"{name} > 1 and doc_id is not null").select("doc_id"), "repeated-ids")
-    again = kept.join(sent_if_small(repeated), "doc_id", "left_semi").withColumn(
-        row, F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))).where(F.col(row) == 1).drop(row)
-    return kept.join(sent_if_small(repeated), "doc_id", "left_anti").union(again).select(docs.columns)
+    row = free_name(docs, "row_hash")
+    columns = docs.columns
+    docs = docs.withColumn(row, F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+    rows = stored(docs.select(F.col(row).alias("row"), F.col("doc_id").alias("id")).where("row is not null"), "row-ids")
+    repeated = stored(rows.groupBy("row").agg(F.count("*").alias("n")).where("n > 1").select(F.col("row").alias(row)), "repeated-rows")
+    # Copies are dropped where they are read, before one row is left of all, so many of them do not meet in one task.
+    once = docs.join(sent_if_small(repeated), row, "left_anti").unionByName(
+        docs.join(sent_if_small(repeated), row, "left_semi").dropDuplicates([row]))
+
+    found = similar_components(once.select(F.col(row).alias("doc_id"), "text"), shingle, similarity)
+    linked = stored(found.where("doc_id != component_id").select(F.col("doc_id").alias("row"), F.col("component_id").alias("component")), "linked-rows")
+    members = stored(linked.union(linked.select("component", "component").distinct()), "members")
+    first = F.min(F.struct("id", "row"))
+    kept = stored(rows.join(sent_if_small(members), "row").groupBy("component").agg(first.alias("first")).select("first.row"), "kept-rows")
+    dropped = stored(members.join(sent_if_small(kept), "row", "left_anti").select(F.col("row").alias(row)), "near-duplicates")
+    return once.join(sent_if_small(dropped), row, "left_anti").select([F.col(f"`{c}`") for c in columns])
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
