@@ -3,12 +3,14 @@
 import base64
 import json
 import os
+import pickle
 import re
 import random
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -174,6 +176,21 @@ def test_leaks_are_found_in_changed_case_and_place(spark, docs, rows):
     assert decontamination.drop_leaking_documents(docs, items.limit(0)).count() == len(rows)
 
 
+def test_short_items_are_found_as_phrases(spark):
+    items = spark.createDataFrame([(1, "Who wrote it?"), (2, "who wrote"), (3, "it was"), (4, "?!"), (5, "Who wrote it?")], "item_id int, text string")
+    docs = spark.createDataFrame([(1, "So who wrote it, then?"), (2, "it"), (3, "was who"), (4, "wrote it")], "doc_id long, text string")
+    found = docs.select("doc_id", F.inline(decontamination.leaked_items(F.col("text"), items))).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (1, 2), (1, 5)]
+
+
+def test_item_index_grows_with_the_words_not_with_items_times_words():
+    texts = [" ".join(f"w{i * 7 + k}" for k in range(12)) for i in range(7000)]
+    index = decontamination.ItemIndex(list(range(7000)), texts, decontamination.LeakRules())
+    assert len(pickle.dumps(index)) < 10_000_000
+    found = index.leaks(pa.array(["x " * 50 + texts[4321] + " y" * 50, "x y z"]))
+    assert [[leak["item_id"] for leak in f] for f in found] == [[4321], []]
+
+
 def test_secrets_are_confirmed_by_structure(spark):
     # Invented credentials: a DER key with meaningless numbers and a token signed by nobody.
     number = b"\x02\x10" + b"\x11" * 16
