@@ -29,9 +29,16 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 SIGNED_TOKEN = re.compile(r"(?<![\w-])(eyJ[\w-]+)\.[\w-]+\.[\w-]*", re.A)
-PEM = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END [A-Z0-9 ]*PRIVATE KEY-----")
-BASE64_KEY = re.compile(r"(?<![\w+/=-])(?:M[A-Za-z0-9+/]|b3BlbnNzaC1rZXk)[A-Za-z0-9+/]{30,}={0,2}", re.A)
-HEX_KEY = re.compile(r"(?<![0-9A-Za-z])30(?:[0-9a-fA-F]{2}){30,}(?![0-9A-Za-z])")
+PEM = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----((?:(?!-----)[\s\S])+)-----END [A-Z0-9 ]*PRIVATE KEY-----")
+#: Where a key may start: not inside a word, except after an escaped line break or tab.
+BASE64_KEY = re.compile(r"(?:(?<![\w+/=-])|(?<=\\[nrt]))(?:M[A-Za-z0-9+/]|b3BlbnNzaC1rZXk)[A-Za-z0-9+/]{30,}={0,2}", re.A)
+HEX_KEY = re.compile(r"(?:(?<![0-9A-Za-z])|(?<=\\[nrt]))30(?:[0-9a-fA-F]{2}){30,}(?![0-9A-Za-z])")
+#: Inside a PEM block: where one quoted string ends and the next begins, escaped white space, and header lines.
+JOINED = re.compile(r"""(?:\\+[nr])*["'][\s+,.\\]*["']""")
+ESCAPED_BREAK = re.compile(r"\\+(?:[nrt]|u000[ad]|\s)", re.I)
+HEADER_LINE = re.compile(r"^[^\n:]*:.*$", re.M)
+#: Object identifiers of password-based encryption (PKCS #5 and #12) start with one of these.
+ENCRYPTION_IDS = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 
 #: What a text must contain for any pattern above to match it (for a linear-time search over whole columns).
 HINT = (r"(?i:passw(or)?d|secret|token|api_?key)[\"']? *[:=]|AKIA[A-Z0-9]{16}|[0-9a-f]{24}|eyJ[\w-]+\.|PRIVATE KEY-----"
@@ -58,7 +65,11 @@ def _elements(data: bytes) -> list[tuple[int, bytes]] | None:
 
 
 def is_private_key(data: bytes) -> bool:
-    """Whether bytes are a private key: a DER sequence that starts with a small version number, or an OpenSSH key."""
+    """Whether bytes are a private key.
+
+    That is an OpenSSH key, or a DER sequence that starts with a small version
+    number or, for an encrypted key, with the way it was encrypted.
+    """
     if data.startswith(b"openssh-key-v1\0"):
         at = 15
         for _ in range(3):  # cipher, key derivation and its options, each after its length
@@ -68,6 +79,9 @@ def is_private_key(data: bytes) -> bool:
     if not outer or len(outer) != 1 or outer[0][0] != 0x30:
         return False
     inner = _elements(outer[0][1])
+    if inner and [tag for tag, _ in inner] == [0x30, 0x04]:
+        method = _elements(inner[0][1])
+        return bool(method and inner[1][1]) and method[0][0] == 0x06 and method[0][1].startswith(ENCRYPTION_IDS)
     if not inner or len(inner) < 3 or inner[0][0] != 0x02 or len(inner[0][1]) != 1 or inner[0][1][0] > 3:
         return False
     return inner[1][0] in (0x02, 0x04) or inner[1][0] == 0x30 and inner[2][0] == 0x04
@@ -81,6 +95,15 @@ def _decoded(text: str) -> bytes:
         return b""
 
 
+def _is_pem_key(body: str) -> bool:
+    """Whether the lines between the marks of a PEM block hold a private key, also when they stand in a quoted string."""
+    body = ESCAPED_BREAK.sub("\n", JOINED.sub("\n", body)).replace("\\/", "/")
+    data = _decoded(HEADER_LINE.sub("", body))
+    if re.search(r"Proc-Type:\s*4,\s*ENCRYPTED", body):  # nothing but whole cipher blocks can be seen of such a key
+        return len(data) >= 32 and len(data) % 8 == 0
+    return is_private_key(data)
+
+
 def _is_token_header(text: str) -> bool:
     try:
         header = json.loads(_decoded(text))
@@ -95,7 +118,7 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
     spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
     spans += [("signed_token", *m.span()) for m in SIGNED_TOKEN.finditer(text) if _is_token_header(m[1])]
-    keys = [m.span() for m in PEM.finditer(text) if is_private_key(_decoded(m[1]))]
+    keys = [m.span() for m in PEM.finditer(text) if _is_pem_key(m[1])]
     keys += [m.span() for m in BASE64_KEY.finditer(text) if is_private_key(_decoded(m[0]))]
     keys += [m.span() for m in HEX_KEY.finditer(text) if is_private_key(bytes.fromhex(m[0]))]
     last = 0
