@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from tidings.plans import dashboard, feed, history, insight, national, posts, quality, regional, relay, streams, timelines
+from tidings.plans import dashboard, feed, history, insight, national, posts, quality, regional, relay, replays, streams, timelines
 
 from helpers import as_bag
 
@@ -72,6 +72,10 @@ PAIRS = [
     (streams.national_line_stream, streams.NATIONAL_LINE_STREAM_SQL),
     (streams.top_hashtags, streams.TOP_HASHTAGS_SQL),
     (timelines.topic_share_timeline, timelines.TOPIC_SHARE_TIMELINE_SQL),
+    (insight.scorer_comparison, insight.SCORER_COMPARISON_SQL),
+    (replays.backfilled_sentiment_stream, replays.BACKFILLED_SENTIMENT_STREAM_SQL),
+    (replays.replay_snapshots, replays.REPLAY_SNAPSHOTS_SQL),
+    (replays.stored_state_report, replays.STORED_STATE_REPORT_SQL),
 ]
 
 

@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.functions.lookup import literal_array
-from tidings.functions.text import TRACK_WORD, location_tokens, normalize_location, tokenize, track_words
+from tidings.functions.text import (TRACK_WORD, clean_text, location_tokens, normalize_location, split_tokens, tokenize,
+                                    track_words)
 from tidings.operators.dictionaries import Lexicon, Regions, Topics
-from tidings.operators.sentiment import (DEFAULT_RULES, NEGATIVE_THRESHOLD, POSITIVE_THRESHOLD, ScoringRules,
+from tidings.operators.sentiment import (DEFAULT_RULES, NEGATIVE_THRESHOLD, POSITIVE_THRESHOLD, Scorer, ScoringRules,
                                          polarity, with_compound)
 
 DEFAULT_LANGUAGES = ("en",)
@@ -74,9 +75,12 @@ def scored_posts(posts: DataFrame, topics: Topics, lexicon: Lexicon, *, regions:
                  languages: Sequence[str] | None = DEFAULT_LANGUAGES, corrected: bool = False,
                  gated: bool = True, rules: ScoringRules = DEFAULT_RULES,
                  positive: float = POSITIVE_THRESHOLD, negative: float = NEGATIVE_THRESHOLD,
-                 keep: Sequence[str] = ("post_id", "ts"), require_region: bool = False) -> DataFrame:
+                 keep: Sequence[str] = ("post_id", "ts"), require_region: bool = False,
+                 scorer: Scorer | None = None) -> DataFrame:
     """Classified posts with ``topic``, optional ``region``, ``compound`` and ``polarity``.
 
+    ``scorer`` replaces the lexicon rules; it gets the cleaned, lower-cased text.
+
     Filters run before scoring: language, non-null text, a topic, and (with
     ``require_region``) a region.  Every remaining row counts, repeats included.
     Posts without a topic or region drop out by exploding their zero-or-one
@@ -88,16 +92,23 @@ def scored_posts(posts: DataFrame, topics: Topics, lexicon: Lexicon, *, regions:
         df = language_filter(df, languages)
     df = df.filter(F.col("text").isNotNull())
     cols = [F.col(c) for c in keep]
-    cols.append(tokenize(F.col("text")).alias("tokens"))
+    if scorer is None:
+        cols.append(tokenize(F.col("text")).alias("tokens"))
+    else:
+        cols.append(F.lower(clean_text(F.col("text"))).alias("cleaned"))
     if regions is not None:
         cols.append(region_column(F.col("user_location"), regions, gated=gated).alias("region"))
     df = df.select(*cols)
-    keep_cols = [*keep, "tokens"] + (["region"] if regions is not None else [])
-    df = df.select(*keep_cols, F.explode(topics.topic_matches(F.col("tokens"), corrected)).alias("topic"))
+    if scorer is not None:
+        df = df.withColumn("tokens", split_tokens(F.col("cleaned")))
+    df = df.select("*", F.explode(topics.topic_matches(F.col("tokens"), corrected)).alias("topic"))
     if require_region:
         others = [c for c in df.columns if c != "region"]
         df = df.select(*others, F.explode(F.array_compact(F.array(F.col("region")))).alias("region"))
-    df = with_compound(df, "tokens", lexicon, rules=rules)
+    if scorer is None:
+        df = with_compound(df, "tokens", lexicon, rules=rules)
+    else:
+        df = df.withColumn("compound", scorer(F.col("cleaned")).cast("double"))
     df = df.withColumn("polarity", polarity(F.col("compound"), positive, negative))
     out = list(keep) + ["topic"] + (["region"] if regions is not None else []) + ["compound", "polarity"]
     return df.select(*out)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.functions.text import normalize_location, tokenize
+from tidings.functions.text import clean_text, normalize_location, tokenize
 from tidings.operators.aggregates import fill_topics, mean_of, polarity_totals
 from tidings.operators.posts import region_column, scored_posts
+from tidings.operators.sentiment import Scorer, polarity, valence_scorer
 from tidings.plans.sql_common import SCORED_POSTS_SQL
 from tidings.sources.tables import TableSet
 
@@ -31,6 +32,21 @@ def redelivery_dedup_sentiment(spark: SparkSession, tables_dir: str) -> DataFram
         F.coalesce(mean_of(F.col("arrival_sum"), F.col("n_arrivals")), F.lit(0.0)).alias("arrival_sentiment"))
 
 
+def scorer_comparison(spark: SparkSession, tables_dir: str, candidate: Scorer | None = None) -> DataFrame:
+    """Counted posts per topic, present polarity and the polarity that another scorer would give them.
+
+    ``candidate`` scores a post's cleaned, lower-cased text; by default it adds
+    up the valences of the words without regard to context.
+    """
+    tables = TableSet(spark, tables_dir)
+    candidate = candidate or valence_scorer(tables.lexicon)
+    scored = scored_posts(tables.post_log, tables.topics, tables.lexicon, keep=("text",))
+    texts = scored.select("topic", "polarity", F.lower(clean_text("text")).alias("cleaned"))
+    both = texts.withColumn("new_compound", candidate(F.col("cleaned")).cast("double"))
+    return both.groupBy("topic", "polarity", polarity(F.col("new_compound")).alias("new_polarity")).agg(
+        F.count(F.lit(1)).alias("n_posts"))
+
+
 def topic_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic and word: posts with the word, their mean polarity, and that of the topic's other posts.
 
@@ -82,3 +98,13 @@ FROM enriched e JOIN base b ON e.rid = b.rid LEFT JOIN post_region_ungated u ON
 WHERE b.user_location IS NOT NULL AND e.region IS NULL
 GROUP BY b.location_norm
 """
+
+SCORER_COMPARISON_SQL = SCORED_POSTS_SQL + """
+, plain_sums AS (SELECT e.rid, coalesce(sum(l.valence), 0.0) AS s
+           FROM (SELECT rid, unnest(string_split(lower(clean), ' ')) AS tok FROM base) e
+           LEFT JOIN lexicon l ON l.term = e.tok AND l.kind = 'word' GROUP BY e.rid),
+plain AS (SELECT rid, round(s / sqrt(s * s + 15), 4) AS compound FROM plain_sums)
+SELECT e.topic, e.polarity, CASE WHEN p.compound > 0.2 THEN 1 WHEN p.compound < -0.1 THEN -1 ELSE 0 END AS new_polarity,
+       count(*)::BIGINT AS n_posts
+FROM enriched e JOIN plain p ON p.rid = e.rid GROUP BY ALL
+"""

@@ -1,9 +1,10 @@
 """Streaming jobs run over a stored table until they have caught up.
 
-Each function streams one stored table with an ``availableNow`` trigger, so
-the job processes everything present and stops; a deployment runs the same
-``start_*`` job with the default 2-second processing-time trigger.  Every
-run takes its own checkpoint and output folders below the shared folder.
+Each function streams one stored table until everything present is processed:
+as files with an ``availableNow`` trigger, or in order of arrival from an
+arrival log.  A deployment runs the same ``start_*`` job with the default
+2-second processing-time trigger.  Every run takes its own checkpoint and
+output folders below the shared folder.
 """
 
 from __future__ import annotations
@@ -19,10 +20,11 @@ from tidings.plans.sql_common import (FEED_POSTS_SOURCE, GRID_TEMPLATE, NATIONAL
 from tidings.session import run_folder
 from tidings.sources.feed import path_exists
 from tidings.sources.relay import write_lines
-from tidings.sources.tables import TableSet
+from tidings.sources.tables import FEED_JSON_SCHEMA, POST_LOG_SCHEMA, TableSet
 from tidings.streaming import sentiment as jobs
-from tidings.streaming.jobs import (DEFAULT_TRIGGER, UNTIL_CAUGHT_UP, latest_snapshot_rows, read_snapshots,
-                                   run_until_caught_up)
+from tidings.streaming.arrivals import DAY_SECONDS, arrival_stream, write_arrival_log
+from tidings.streaming.jobs import (AT_ONCE, DEFAULT_TRIGGER, UNTIL_CAUGHT_UP, latest_snapshot_rows, read_snapshots,
+                                   run_all_batches, run_until_caught_up)
 from tidings.streaming.sources import file_stream, table_stream
 
 
@@ -50,23 +52,18 @@ def national_sentiment_stream(spark: SparkSession, tables_dir: str) -> DataFrame
         "topic", "polarity_sum", "n_posts", "sentiment")
 
 
-def stream_micro_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The national stream on its deployed trigger, 2-second processing-time micro-batches.
+def stream_micro_batches(spark: SparkSession, tables_dir: str, seconds: int = 7 * DAY_SECONDS) -> DataFrame:
+    """The national stream on its deployed 2-second trigger, with the posts of one week of arrivals in each micro-batch.
 
     The query runs until everything present has been processed, then stops;
     the result is the last published snapshot.
     """
     tables = TableSet(spark, tables_dir)
     folder = run_folder(spark, "stream_micro_batches")
-    query = jobs.start_national_sentiment(table_stream(spark, tables_dir, "post_log"), tables.topics, tables.lexicon,
-                                          checkpoint=f"{folder}/checkpoint", snapshot_path=f"{folder}/snapshots",
-                                          trigger=DEFAULT_TRIGGER)
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    if query.exception() is not None:
-        raise RuntimeError(f"stream failed: {query.exception()}")
+    write_arrival_log(tables.post_log, f"{folder}/log")
+    run_all_batches(jobs.start_national_sentiment(
+        arrival_stream(spark, f"{folder}/log", POST_LOG_SCHEMA, seconds), tables.topics, tables.lexicon,
+        checkpoint=f"{folder}/checkpoint", snapshot_path=f"{folder}/snapshots", trigger=DEFAULT_TRIGGER))
     return _last_published(spark, folder, "topic string", jobs.national_report(tables.topics)).select(
         "topic", "polarity_sum", "n_posts", "sentiment")
 
@@ -172,11 +169,15 @@ def stream_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/lines").select("line_id", "value")
 
 
-def feed_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Post table appended by the continuous feed ingest, one row per accepted sequence number."""
+def feed_ingest_stream(spark: SparkSession, tables_dir: str, seconds: int = 14 * DAY_SECONDS) -> DataFrame:
+    """Post table appended by the continuous feed ingest in order of arrival, one row per accepted sequence number."""
     folder = run_folder(spark, "feed_ingest_stream")
-    _drain(jobs.start_feed_ingest(table_stream(spark, tables_dir, "feed_json"), f"{folder}/posts",
-                                  f"{folder}/quarantine", f"{folder}/checkpoint", trigger=UNTIL_CAUGHT_UP))
+    write_arrival_log(TableSet(spark, tables_dir).feed_json, f"{folder}/log")
+    run_all_batches(jobs.start_feed_ingest(
+        arrival_stream(spark, f"{folder}/log", FEED_JSON_SCHEMA, seconds), f"{folder}/posts", f"{folder}/quarantine",
+        f"{folder}/checkpoint", trigger=AT_ONCE))
+    if not path_exists(spark, f"{folder}/posts"):
+        return spark.createDataFrame([], "seq bigint, post_id bigint, text string, lang string, user_location string, received_at timestamp")
     return spark.read.parquet(f"{folder}/posts").select("seq", "post_id", "text", "lang", "user_location",
                                                          "received_at")
 

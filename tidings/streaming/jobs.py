@@ -29,6 +29,8 @@ log = logging.getLogger(__name__)
 DEFAULT_TRIGGER = {"processingTime": "2 seconds"}
 STATE_PARTITIONS = 4
 UNTIL_CAUGHT_UP = {"availableNow": True}
+#: One micro-batch after the other without a pause, for :func:`run_all_batches`.
+AT_ONCE = {"processingTime": "0 seconds"}
 
 Report = Callable[[DataFrame], DataFrame]
 Payload = Callable[[DataFrame], str]
@@ -120,3 +122,13 @@ def run_until_caught_up(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"stream {query.name or query.id} failed: {query.exception()}")
+
+
+def run_all_batches(query: StreamingQuery) -> None:
+    """Let a query read everything that is there now, in as many micro-batches as its source deals, and stop it."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise RuntimeError(f"stream {query.name or query.id} failed: {query.exception()}")

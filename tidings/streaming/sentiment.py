@@ -21,7 +21,7 @@ from tidings.functions.text import hashtags, whitespace_tokens
 from tidings.operators.aggregates import fill_region_grid, fill_topics, with_mean
 from tidings.operators.dictionaries import Lexicon, Regions, Topics
 from tidings.operators.posts import language_filter, scored_posts
-from tidings.operators.sentiment import polarity, with_compound
+from tidings.operators.sentiment import Scorer, polarity, with_compound
 from tidings.plans.national import national_payload_frame
 from tidings.plans.regional import grid_report, regional_payload_frame
 from tidings.plans.relay import scored_lines
@@ -87,9 +87,12 @@ def http_delivery(url: str, timeout: float = 5.0) -> Delivery:
 
 def start_national_sentiment(posts: DataFrame, topics: Topics, lexicon: Lexicon, *, checkpoint: str,
                              snapshot_path: str, deliver: Delivery | None = None, trigger: dict | None = None,
-                             corrected: bool = False) -> StreamingQuery:
-    """All-time per-topic totals over a post stream; one filled snapshot per non-empty batch."""
-    scored = scored_posts(posts, topics, lexicon, keep=(), corrected=corrected)
+                             corrected: bool = False, scorer: Scorer | None = None) -> StreamingQuery:
+    """All-time per-topic totals over a post stream; one filled snapshot per non-empty batch.
+
+    ``scorer`` replaces the lexicon rules, as in :func:`scored_posts`.
+    """
+    scored = scored_posts(posts, topics, lexicon, keep=(), corrected=corrected, scorer=scorer)
     return start_totals_stream(scored, ["topic"], checkpoint=checkpoint, snapshot_path=snapshot_path,
                                report=national_report(topics), payload=national_form_body(topics),
                                deliver=deliver, trigger=trigger)
