@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A decimal or scientific number: optional sign, digits with an optional
 # fraction (or a bare fraction), optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:

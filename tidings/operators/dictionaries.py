@@ -64,6 +64,16 @@ class Topics:
             "struct<p:int,t:string>",
         )
 
+        self._phrase_lookup = LiteralLookup(
+            spark,
+            [(" ".join(words), {"p": t.priority, "t": t.topic}) for words, t in sorted(phrases.items())],
+            "struct<p:int,t:string>",
+        )
+        lengths: dict[str, set[int]] = {}
+        for words in phrases:
+            lengths.setdefault(words[0], set()).add(len(words))
+        self._phrase_lengths = LiteralLookup(spark, [(word, sorted(ns)) for word, ns in sorted(lengths.items())], "array<int>")
+
     @property
     def names(self) -> list[str]:
         return [t.topic for t in self.topics]
@@ -86,11 +96,12 @@ class Topics:
         """struct(p, t) of the best topic among multi-word terms found as adjacent tokens."""
         if not self.phrase_terms:
             return F.lit(None).cast("struct<p:int,t:string>")
-        phrases = literal_array([{"p": t.priority, "t": t.topic, "words": f" {' '.join(words)} "}
-                                 for words, t in self.phrase_terms.items()], "struct<p:int,t:string,words:string>")
-        padded = F.array(F.concat(F.lit(" "), F.array_join(tokens, " "), F.lit(" ")))
-        found = F.transform(padded, lambda text: F.filter(phrases, lambda phrase: F.contains(text, phrase["words"])))
-        return F.array_min(F.transform(F.flatten(found), lambda phrase: F.struct(phrase["p"].alias("p"), phrase["t"].alias("t"))))
+
+        def matches_from(tok: Column, i: Column) -> Column:
+            """The phrases that start at a token; most tokens start none and build no text."""
+            return F.transform(self._phrase_lengths.get(tok), lambda n: self._phrase_lookup.get(F.array_join(F.slice(tokens, i + 1, n), " ")))
+
+        return F.array_min(F.transform(tokens, lambda tok, i: F.array_min(matches_from(tok, i))))
 
     def topic_matches(self, tokens: Column, corrected: bool = False) -> Column:
         """The post's topic as an array of zero or one elements.

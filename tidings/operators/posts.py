@@ -8,12 +8,13 @@ prunes unused columns.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.functions.lookup import literal_array
+from tidings.functions.lookup import LiteralLookup
 from tidings.functions.text import (TRACK_WORD, clean_text, location_tokens, normalize_location, split_tokens, tokenize,
                                     track_words)
 from tidings.operators.dictionaries import Lexicon, Regions, Topics
@@ -33,19 +34,30 @@ def keyword_filter(df: DataFrame, topics: Topics, text_col: str = "text") -> Dat
     return df.filter(F.arrays_overlap(tokenize(F.col(text_col)), topics.term_array()))
 
 
+def track_index(spark: SparkSession, entries: Sequence[str]) -> LiteralLookup:
+    """Tracked entries by the one of their words that fewest entries have, each with its other words."""
+    wanted = {tuple(sorted(set(re.findall(TRACK_WORD, entry.lower())))) for entry in entries} - {()}
+    uses = Counter(word for words in wanted for word in words)
+    index: dict[str, list[list[str]]] = {}
+    for words in sorted(wanted):
+        rarest = min(words, key=lambda w: (uses[w], -len(w), w))
+        index.setdefault(rarest, []).append([w for w in words if w != rarest])
+    return LiteralLookup(spark, sorted(index.items()), "array<array<string>>")
+
+
 def track_filter(df: DataFrame, entries: Sequence[str], text_col: str = "text") -> DataFrame:
     """Rows mentioning a tracked term or phrase, as a feed subscription would match them.
 
     Words are runs of ``#?[a-z0-9_]+`` in lower case.  A plain entry word also
     matches its hashtag; an entry matches when each of its words matches some
-    word of the post, in any order.  The words of a post are extracted once.
+    word of the post, in any order.  The words of a post are extracted once,
+    and each leads to the few entries indexed under it.
     """
-    wanted = {tuple(sorted(set(re.findall(TRACK_WORD, entry.lower())))) for entry in entries} - {()}
-    single = literal_array(sorted(words[0] for words in wanted if len(words) == 1), "string")
-    several = literal_array(sorted(words for words in wanted if len(words) > 1), "array<string>")
+    index = track_index(df.sparkSession, entries)
 
     def mentioned(words: Column) -> Column:
-        return F.arrays_overlap(words, single) | F.exists(several, lambda entry: F.forall(entry, lambda w: F.array_contains(words, w)))
+        complete = lambda others: F.forall(others, lambda w: F.array_contains(words, w))
+        return F.exists(words, lambda word: F.coalesce(F.exists(index.get(word), complete), F.lit(False)))
 
     words = track_words(F.col(text_col))
     with_bare = F.transform(F.array(words), lambda ws: F.concat(ws, F.transform(ws, lambda w: F.ltrim(w, F.lit("#")))))
