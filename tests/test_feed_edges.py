@@ -15,12 +15,28 @@ from tidings.streaming.sources import file_stream
 
 @pytest.mark.parametrize("value, accepted", [
     ('{"text":"a"}', True), (' {"text":"a"} ', True), ('{"text":"a"} junk', False), ('{"text":"a"}{"text":"b"}', False),
-    ('{"text":"a"},{"text":"b"}', False), ('{"text":"a"}]', False), ('{"text":"a"},"w":1', False), ('{"text":', False), (None, False)])
+    ('{"text":"a"},{"text":"b"}', False), ('{"text":"a"}],[1', False), ('{"text":"a"},1]', False),
+    ('{"text":"a","id":1,"id":2}', True), ('{"text":"a","user":{"id":1,"id":1}}', True), ('{"text":1,"text":"a"}', True), ('{"text":"a"}]', False), ('{"text":"a"},"w":1', False), ('{"text":', False), (None, False)])
 def test_only_whole_json_objects_are_posts(spark, value, accepted):
     feed = spark.createDataFrame([(1, None, value)], FEED_JSON_SCHEMA)
     assert parse_posts(feed).count() == accepted
 
 
+def test_the_last_of_repeated_keys_counts(spark):
+    feed = spark.createDataFrame([(1, None, '{"text":"a","id":1,"id":2,"text":"b"}')], FEED_JSON_SCHEMA)
+    assert [(r.post_id, r.text) for r in parse_posts(feed).collect()] == [(2, "b")]
+
+
+def test_ingest_compares_with_stored_records_of_the_same_range_only(spark, tmp_path):
+    value = '{"text":"a"}'
+    paths = str(tmp_path / "posts"), str(tmp_path / "quarantine")
+    for seqs in ([1, 2, 30_000_001], [2, 3, -5], [30_000_001, 30_000_002, 1], []):
+        feed = spark.createDataFrame([(seq, None, value) for seq in seqs], FEED_JSON_SCHEMA)
+        posts, rejects = ingest_feed(feed, *paths)
+    assert sorted(r.seq for r in posts.collect()) == [-5, 1, 2, 3, 30_000_001, 30_000_002]
+    assert rejects.count() == 0
+
+
 def test_feed_ingest_takes_files_in_any_order(spark, sf001, tmp_path):
     feed = read_table(spark, sf001, "feed_json")
     source, folder = str(tmp_path / "source"), str(tmp_path / "job")
@@ -29,8 +45,8 @@ def test_feed_ingest_takes_files_in_any_order(spark, sf001, tmp_path):
         run_until_caught_up(jobs.start_feed_ingest(file_stream(spark, source, FEED_JSON_SCHEMA), f"{folder}/posts",
                                                    f"{folder}/quarantine", f"{folder}/cp", trigger=UNTIL_CAUGHT_UP))
     posts, rejects = ingest_feed(feed, str(tmp_path / "posts"), str(tmp_path / "quarantine"))
-    assert as_bag(spark.read.parquet(f"{folder}/posts").collect()) == as_bag(posts.collect())
-    assert as_bag(spark.read.parquet(f"{folder}/quarantine").collect()) == as_bag(rejects.collect())
+    assert as_bag(spark.read.parquet(f"{folder}/posts").drop("seq_block").collect()) == as_bag(posts.collect())
+    assert as_bag(spark.read.parquet(f"{folder}/quarantine").drop("seq_block").collect()) == as_bag(rejects.collect())
 
 
 @pytest.fixture(scope="module")

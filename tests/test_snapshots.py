@@ -24,6 +24,7 @@ REGIONAL = json.dumps({"NO": {"Alpha": "0.5", "Beta": "6.2E-02", "Gamma": "1"},
 def test_decode_payload(spark):
     df = snapshots(spark, [(0, 0, "national", "alpha=0.25&beta=-1&gamma=&other=3&beta2"),
                            (2, 1, "national", ""),
+                           (6, 1, "national", "alpha=1\n"),
                            (1, 2, "regional", REGIONAL),
                            (3, 3, "regional", '{"NO": {"Alpha": "0.5"'),
                            (5, 4, "regional", "[]")])
@@ -31,7 +32,7 @@ def test_decode_payload(spark):
                   for r in decode_payload(df, make_topics(spark)).collect())
     assert rows == [(0, "", "Alpha", 0.25), (0, "", "Beta", -1.0), (0, "", "Gamma", None),
                     (1, "NO", "Alpha", 0.5), (1, "NO", "Beta", 0.062), (1, "NO", "Gamma", 1.0),
-                    (1, "SO", "Alpha", None), (1, "ZZ", "Beta", 0.25)]
+                    (1, "SO", "Alpha", None), (1, "ZZ", "Beta", 0.25), (6, "", "Alpha", None)]
 
 
 def test_latest_snapshot_last_write_wins(spark):
@@ -41,6 +42,8 @@ def test_latest_snapshot_last_write_wins(spark):
                            (6, 9, "national", ""),
                            (2, 99, "national", "alpha=9"),
                            (3, 1, "regional", json.dumps({"NO": {"Alpha": "0.5"}})),
+                           (5, 1, "regional", '{"NO": {}, "SO": 1}'),
+                           (8, 9, "national", "alphabet=1&other=2"),
                            (7, 2, "regional", "{}")])
     rows = sorted((r["variant"], r["batch_id"], r["topic"], r["sentiment"])
                   for r in latest_snapshot(df, make_topics(spark)).collect())

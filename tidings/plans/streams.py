@@ -18,7 +18,7 @@ from tidings.plans.regional import REGION_TOPIC_TOTALS_SQL, REGIONAL_SENTIMENT_S
 from tidings.plans.sql_common import (FEED_POSTS_SOURCE, GRID_TEMPLATE, NATIONAL_TEMPLATE, RELAY_SOURCE,
                                       SCORED_POSTS_SQL, scored_over)
 from tidings.session import run_folder
-from tidings.sources.feed import path_exists
+from tidings.sources.feed import INGESTED_SCHEMA, path_exists
 from tidings.sources.relay import write_lines
 from tidings.sources.tables import FEED_JSON_SCHEMA, POST_LOG_SCHEMA, TableSet
 from tidings.streaming import sentiment as jobs
@@ -177,9 +177,8 @@ def feed_ingest_stream(spark: SparkSession, tables_dir: str, seconds: int = 14 *
         arrival_stream(spark, f"{folder}/log", FEED_JSON_SCHEMA, seconds), f"{folder}/posts", f"{folder}/quarantine",
         f"{folder}/checkpoint", trigger=AT_ONCE))
     if not path_exists(spark, f"{folder}/posts"):
-        return spark.createDataFrame([], "seq bigint, post_id bigint, text string, lang string, user_location string, received_at timestamp")
-    return spark.read.parquet(f"{folder}/posts").select("seq", "post_id", "text", "lang", "user_location",
-                                                         "received_at")
+        return spark.createDataFrame([], INGESTED_SCHEMA)
+    return spark.read.schema(INGESTED_SCHEMA).parquet(f"{folder}/posts").drop("seq_block")
 
 
 def feed_national_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,11 +18,36 @@ INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 POST_COLUMNS = ("post_id", "text", "lang", "user_location")
 
+#: Tables that the ingest writes, without the ``seq_block`` of their folders.
+INGESTED_SCHEMA = "seq bigint, post_id bigint, text string, lang string, user_location string, received_at timestamp"
+QUARANTINE_SCHEMA = "seq bigint, value string, received_at timestamp"
 
-def _typed(v: Column, path: str, kinds: list[str], target: str) -> Column:
+
+#: Accept objects that repeat a key; the last value counts.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+
+def with_json(df: DataFrame, text_col: str, out: str) -> DataFrame:
+    """Add ``out``: a VARIANT list that starts with the JSON document in ``text_col``, null unless the whole text is one.
+
+    The parser stops after the first value, so text behind a document would pass
+    unnoticed.  Each document is therefore parsed once, in a list that ends with
+    the text's own hash: whatever ends the list early leaves the hash out.
+    The setting for repeated keys stays on in the session, because the
+    expression is evaluated when the result is used.
+    """
+    df.sparkSession.conf.set(REPEATED_KEYS, "true")
+    mark = F.xxhash64(text_col)
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(text_col), F.lit(","), mark.cast("string"), F.lit("]")))
+    # Going through a list of one keeps the optimizer from copying the parse into every use.
+    parsed = df.withColumn(out, F.explode(F.array(listed)))
+    return parsed.withColumn(out, F.when(F.try_variant_get(out, "$[1]", "bigint") == mark, F.col(out)))
+
+
+def _typed(parsed: str, path: str, kinds: list[str], target: str) -> Column:
     """The value at ``path`` cast to ``target`` when its JSON type is one of ``kinds``."""
-    value = F.expr(f"try_variant_get(_v, '{path}')")
-    return F.when(F.schema_of_variant(value).isin(kinds), F.try_variant_get(v, path, target))
+    value = F.try_variant_get(F.col(parsed), path, "variant")
+    return F.when(F.schema_of_variant(value).isin(kinds), F.try_variant_get(F.col(parsed), path, target))
 
 
 def decode_feed(feed: DataFrame, value_col: str = "value") -> DataFrame:
@@ -32,18 +57,14 @@ def decode_feed(feed: DataFrame, value_col: str = "value") -> DataFrame:
     ``lang`` and ``user_location`` (``user.location``) are kept only when they
     are JSON strings.
     """
-    parsed = feed.withColumn("_v", parsed_json(F.col(value_col)))
-    v = F.col("_v")
-    text_type = F.schema_of_variant(F.expr("try_variant_get(_v, '$.text')"))
-    decoded = parsed.select(
+    decoded = with_json(feed, value_col, "_json").select(
         *[F.col(c) for c in feed.columns],
-        F.coalesce(text_type == "STRING", F.lit(False)).alias("accepted"),
-        _typed(v, "$.id", INTEGER_TYPES, "bigint").alias("post_id"),
-        _typed(v, "$.text", ["STRING"], "string").alias("text"),
-        _typed(v, "$.lang", ["STRING"], "string").alias("lang"),
-        _typed(v, "$.user.location", ["STRING"], "string").alias("user_location"),
+        _typed("_json", "$[0].id", INTEGER_TYPES, "bigint").alias("post_id"),
+        _typed("_json", "$[0].text", ["STRING"], "string").alias("text"),
+        _typed("_json", "$[0].lang", ["STRING"], "string").alias("lang"),
+        _typed("_json", "$[0].user.location", ["STRING"], "string").alias("user_location"),
     )
-    return decoded
+    return decoded.withColumn("accepted", F.col("text").isNotNull())
 
 
 def parse_posts(feed: DataFrame) -> DataFrame:
@@ -56,18 +77,6 @@ def drop_malformed(feed: DataFrame) -> DataFrame:
     return decode_feed(feed).filter(~F.col("accepted")).select("seq", "value")
 
 
-
-def parsed_json(value: Column) -> Column:
-    """VARIANT of a JSON document, null unless the whole text is one.
-
-    The parser stops after the first value, so text behind it only shows when
-    the value is wrapped: anything after it breaks a list or an object.
-    """
-    listed = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
-    named = F.try_parse_json(F.concat(F.lit('{"v":'), value, F.lit("}")))
-    return F.when(listed.isNotNull() & named.isNotNull(), F.try_parse_json(value))
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -75,29 +84,40 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def append_new_keys(df: DataFrame, path: str, key: str) -> None:
-    """Append the rows of ``df`` whose ``key`` is not yet stored at ``path``.
+#: Sequence numbers in one folder of an ingested table.
+SEQ_BLOCK = 10_000_000
+
+
+def append_new_seqs(df: DataFrame, path: str) -> None:
+    """Append the rows of ``df`` whose ``seq`` is not yet stored at ``path``.
 
     This is an insert-if-absent merge: a rerun over the same input adds
-    nothing, and no stored file is ever rewritten or deleted.
+    nothing, and no stored file is ever rewritten or deleted.  Rows are kept in
+    folders by range of ``seq``, and only the ranges of new rows are read.
     """
     spark = df.sparkSession
+    blocked = df.withColumn("seq_block", F.floor(F.col("seq") / SEQ_BLOCK))
     if path_exists(spark, path):
-        stored = spark.read.parquet(path).select(key)
-        df = df.join(stored, key, "left_anti")
-    df.write.mode("append").parquet(path)
+        blocks = [row["seq_block"] for row in blocked.select("seq_block").distinct().collect()]
+        stored = spark.read.schema("seq bigint, seq_block bigint").parquet(path).where(F.col("seq_block").isin(blocks))
+        blocked = blocked.join(stored.select("seq"), "seq", "left_anti")
+    blocked.write.mode("append").partitionBy("seq_block").parquet(path)
 
 
 def ingest_feed(feed: DataFrame, posts_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
     """Write one post per accepted ``seq`` and one quarantine row per rejected ``seq``.
 
     Rows repeating a ``seq`` are copies of one delivery, so one is kept.  The
-    decode is persisted once and feeds both tables.
+    records are decoded once, for both tables.
     """
     spark = feed.sparkSession
     decoded = decode_feed(feed.select("seq", "received_at", "value"))
-    accepted = decoded.filter("accepted").select("seq", *POST_COLUMNS, "received_at").dropDuplicates(["seq"])
-    rejected = decoded.filter(~F.col("accepted")).select("seq", "value", "received_at").dropDuplicates(["seq"])
-    append_new_keys(accepted, posts_path, "seq")
-    append_new_keys(rejected, quarantine_path, "seq")
-    return spark.read.parquet(posts_path), spark.read.parquet(quarantine_path)
+    rejected_value = F.when(~F.col("accepted"), F.col("value")).alias("value")
+    single = decoded.select("seq", *POST_COLUMNS, "received_at", "accepted", rejected_value).dropDuplicates(["seq", "accepted"]).persist()
+    try:
+        append_new_seqs(single.where("accepted").drop("accepted", "value"), posts_path)
+        append_new_seqs(single.where("NOT accepted").select("seq", "value", "received_at"), quarantine_path)
+    finally:
+        single.unpersist()
+    return (spark.read.schema(INGESTED_SCHEMA).parquet(posts_path).drop("seq_block"),
+            spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path).drop("seq_block"))

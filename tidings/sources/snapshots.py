@@ -7,13 +7,15 @@ scientific numbers.  Reads never change the snapshot table.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.functions.numbers import read_number
 from tidings.operators.aggregates import leader_choice, leader_columns
 from tidings.operators.dictionaries import Regions, Topics
-from tidings.sources.feed import parsed_json
+from tidings.sources.feed import with_json
 
 NUMERIC_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE"]
 
@@ -33,18 +35,23 @@ def variant_number(value: Column) -> Column:
             .when(kind.isin(NUMERIC_TYPES) | kind.startswith("DECIMAL"), F.try_variant_get(value, "$", "double")))
 
 
-def json_object(payload: Column) -> Column:
-    """map<string, variant> of a JSON object payload, null when it is not one."""
-    return F.try_variant_get(parsed_json(payload), "$", "map<string,variant>")
+def with_json_object(snapshots: DataFrame, out: str) -> DataFrame:
+    """Add ``out``: the payload as map<string, variant>, null when it is not a JSON object."""
+    parsed = with_json(snapshots, "payload", "_json")
+    return parsed.withColumn(out, F.try_variant_get("_json", "$[0]", "map<string,variant>")).drop("_json")
+
 
+def inner_object(value: Column) -> Column:
+    return F.try_variant_get(value, "$", "map<string,variant>")
 
-def decode_payload(snapshots: DataFrame, topics: Topics, carry: tuple[str, ...] = ()) -> DataFrame:
+
+def decode_payload(snapshots: DataFrame, topics: Topics) -> DataFrame:
     """One row per topic (national) or per region and topic (regional) of every payload.
 
     Empty national payloads and regional payloads that are not JSON objects give
     no rows; unknown national fields are ignored; regional keys are kept as written.
     """
-    meta = ["batch_id", "published_at", "variant", *carry]
+    meta = ["batch_id", "published_at", "variant"]
     field_topic = None
     for t in topics.topics:
         cond = F.col("f.name") == t.field
@@ -54,38 +61,30 @@ def decode_payload(snapshots: DataFrame, topics: Topics, carry: tuple[str, ...]
                 .filter(F.col("f.name").isin(topics.fields))
                 .select(*meta, F.lit(None).cast("string").alias("region"), field_topic.alias("topic"),
                         read_number(F.col("f.value")).alias("sentiment")))
-    regional = (snapshots.filter(F.col("variant") == "regional")
-                .select(*meta, F.explode(json_object(F.col("payload"))).alias("region", "inner"))
-                .select(*meta, "region",
-                        F.explode(F.try_variant_get(F.col("inner"), "$", "map<string,variant>")).alias("topic", "v"))
+    regional = (with_json_object(snapshots.filter(F.col("variant") == "regional"), "_object")
+                .select(*meta, F.explode("_object").alias("region", "inner"))
+                .select(*meta, "region", F.explode(inner_object(F.col("inner"))).alias("topic", "v"))
                 .select(*meta, "region", "topic", variant_number(F.col("v")).alias("sentiment")))
     return national.unionByName(regional)
 
 
-def latest_decoded(decoded: DataFrame) -> DataFrame:
-    """Rows of the newest decodable snapshot per variant: largest batch id, then latest publication.
+def latest_snapshot(snapshots: DataFrame, topics: Topics) -> DataFrame:
+    """Decoded rows of the newest decodable snapshot of each variant; the last write wins.
 
-    The choice is a partial-aggregated ``max`` per variant, so no variant's
-    history is gathered into one task; a replayed copy of the chosen payload
-    is collapsed by the final ``distinct``.
+    Payloads are only tested for a topic field or a region with topics.  One
+    payload of each variant is chosen and decoded.
     """
-    keyed = decoded.withColumn("_order", F.struct("batch_id", "published_at", F.col("_payload_hash")))
-    newest = keyed.groupBy("variant").agg(F.max("_order").alias("_order"))
-    chosen = keyed.join(F.broadcast(newest), ["variant", "_order"], "left_semi")
-    return chosen.drop("_order", "_payload_hash").distinct()
-
-
-def latest_snapshot(snapshots: DataFrame, topics: Topics) -> DataFrame:
-    """Decoded rows of the newest decodable snapshot of each variant; the last write wins."""
-    hashed = snapshots.withColumn("_payload_hash", F.xxhash64("payload"))
-    decoded = decode_payload(hashed, topics, carry=("_payload_hash",))
-    return latest_decoded(decoded).select("batch_id", "variant", "region", "topic", "sentiment")
+    named = "(?:^|&)(?:" + "|".join(re.escape(field) for field in topics.fields) + r")(?:[=&]|\z)"
+    national = snapshots.filter((F.col("variant") == "national") & F.col("payload").rlike(named))
+    regional = with_json_object(snapshots.filter(F.col("variant") == "regional"), "_object")
+    regional = regional.filter(F.exists(F.map_values("_object"), lambda inner: F.size(inner_object(inner)) > 0))
+    chosen = _newest(national).withColumn("variant", F.lit("national")).unionAll(_newest(regional).withColumn("variant", F.lit("regional")))
+    return decode_payload(chosen, topics).select("batch_id", "variant", "region", "topic", "sentiment")
 
 
 def _newest(accepted: DataFrame) -> DataFrame:
     """The accepted row with the largest batch id, then the latest publication time."""
-    best = accepted.agg(F.max(F.struct("batch_id", "published_at", F.xxhash64("payload").alias("h"), "payload"))
-                        .alias("best"))
+    best = accepted.agg(F.max(F.struct("batch_id", "published_at", "payload")).alias("best"))
     return best.select("best.batch_id", "best.published_at", "best.payload").filter(F.col("batch_id").isNotNull())
 
 
@@ -109,12 +108,10 @@ def national_dashboard(snapshots: DataFrame, topics: Topics) -> DataFrame:
 
 def regional_dashboard(snapshots: DataFrame, topics: Topics, regions: Regions) -> DataFrame:
     """Map table of each region's leader from the newest non-empty regional JSON payload."""
-    regional = snapshots.filter(F.col("variant") == "regional")
-    obj = json_object(F.col("payload"))
-    newest = _newest(regional.filter(obj.isNotNull() & (F.size(obj) > 0)))
-    outer = json_object(F.col("payload"))
-    per_region = newest.select(outer.alias("obj"), F.explode(regions.region_array()).alias("r"))
-    inner = F.try_variant_get(F.try_element_at(F.col("obj"), F.col("r.region")), "$", "map<string,variant>")
+    regional = with_json_object(snapshots.filter(F.col("variant") == "regional"), "_object")
+    newest = _newest(regional.filter(F.size("_object") > 0))
+    per_region = with_json_object(newest, "_object").select("_object", F.explode(regions.region_array()).alias("r"))
+    inner = inner_object(F.try_element_at(F.col("_object"), F.col("r.region")))
     choices = F.array(*[
         leader_choice(F.coalesce(variant_number(F.try_element_at(inner, F.lit(t.topic))), F.lit(0.0)),
                       F.lit(t.tie_rank), F.lit(t.topic), F.lit(t.leader_code))
