@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tidings.llm.components import components
 from tidings.llm.frames import documents, free_name, sent_if_small, stored
-from tidings.llm.words import chained, hashed, mixed, slices, split_words
+from tidings.llm.words import chained, hashed, mixed, release_memory, slices, split_words
 
 #: Words in a shingle and least similarity in percent, unless a caller asks for others.
 SHINGLE = 4
@@ -102,6 +102,7 @@ def _sketched(shingle: int, similarity: int) -> Callable[[pa.Array], pa.Array]:
                 # Two independent sums identify the set, so equal sets need no comparison.
                 rows.append({"n_shingles": len(s), "low": int(mixed(s).sum().view(np.int64)), "high": int(mixed(~s).sum().view(np.int64)),
                              "bits": bit_sketch(s), "keys": keys.view(np.int64), "spare": spare})
+            release_memory()
         return pa.array(rows, pa.struct([("n_shingles", pa.int64()), ("low", pa.int64()), ("high", pa.int64()),
                                          ("bits", pa.list_(pa.int64())), ("keys", pa.list_(pa.int64())), ("spare", pa.list_(pa.int32()))]))
 
@@ -110,7 +111,11 @@ def _sketched(shingle: int, similarity: int) -> Callable[[pa.Array], pa.Array]:
 
 def _packed_set(shingle: int) -> Callable[[pa.Array], pa.Array]:
     def packed(texts: pa.Array) -> pa.Array:
-        return pa.array([s.tobytes() for part in slices(texts) for s in shingle_sets(part, shingle)], pa.binary())
+        sets = []
+        for part in slices(texts):
+            sets += [s.tobytes() for s in shingle_sets(part, shingle)]
+            release_memory()
+        return pa.array(sets, pa.binary())
 
     return packed
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,18 @@ def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[pa.Array]:
         start = stop
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Python workers are used again by later stages, and each would otherwise
+    keep the most that any of its batches took.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words (runs of characters other than ASCII white space, A-Z in lower case) and each text's bounds.
 
