@@ -38,9 +38,11 @@ SIMILARITY = 85
 #: Upper size of each band over its lower size, and parts to spare for each one that may differ.
 BAND = 1.7
 SPARE = 0.25
+#: More bands than any text can fill.
+BANDS = 64
 #: Numbers of 64 bits in the short sketch.
 SKETCH = 8
-SKETCHED = "struct<n_shingles:bigint,low:bigint,high:bigint,bits:array<bigint>,keys:array<bigint>,spare:array<int>>"
+SKETCHED = "struct<n_shingles:bigint,low:bigint,high:bigint,bits:array<bigint>,keys:array<bigint>>"
 
 
 def shingle_sets(texts: pa.Array, shingle: int = SHINGLE) -> list[np.ndarray]:
@@ -62,29 +64,32 @@ def most_different(size: int, similarity: int = SIMILARITY) -> int:
     return 2 * size * (100 - similarity) // (100 + similarity)
 
 
-def part_keys(shingles: np.ndarray, similarity: int = SIMILARITY) -> tuple[np.ndarray, np.ndarray]:
-    """Parities of one set's parts, hashed with band and part, and for each how many may be left out with its band.
+def left_out(band: int, similarity: int = SIMILARITY) -> int:
+    """How many parts of a set in this band may be left out."""
+    return int(SPARE * most_different(int(np.ceil(BAND ** (band + 1))), similarity))
+
+
+def part_keys(shingles: np.ndarray, similarity: int = SIMILARITY) -> np.ndarray:
+    """Parities of one set's parts, hashed with band and part; the last 6 bits are the band.
 
     In a band that two similar sets share, more parts agree than may be left out.
     """
     size = len(shingles)
-    keys, spare = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    keys = [np.zeros(0, np.uint64)]
     band = int(np.log(max(size, 1)) / np.log(BAND))
     for b in count(band):  # a larger partner may lie in a later band
         low, high = int(np.ceil(BAND**b)), int(np.ceil(BAND ** (b + 1)))
         if not size or size * 100 < similarity * low:
             break
-        differ = most_different(high, similarity)
-        left_out = int(SPARE * differ)
-        parts = np.uint64(differ + 1 + left_out)
+        parts = np.uint64(most_different(high, similarity) + 1 + left_out(b, similarity))
         part = shingles % parts
         order = np.argsort(part, kind="stable")
         filled, starts = np.unique(part[order], return_index=True)
         parity = np.zeros(int(parts), np.uint64)
         parity[filled.astype(np.int64)] = np.bitwise_xor.reduceat(mixed(shingles[order]), starts)
-        keys.append(mixed(parity + mixed(np.arange(parts, dtype=np.uint64) + np.uint64(b << 32))))
-        spare.append(np.full(int(parts), left_out * 64 + b))
-    return np.concatenate(keys), np.concatenate(spare)
+        hashes = mixed(parity + mixed(np.arange(parts, dtype=np.uint64) + np.uint64(b << 32)))
+        keys.append(hashes & ~np.uint64(BANDS - 1) | np.uint64(b))
+    return np.concatenate(keys)
 
 
 def bit_sketch(shingles: np.ndarray) -> np.ndarray:
@@ -98,13 +103,12 @@ def _sketched(shingle: int, similarity: int) -> Callable[[pa.Array], pa.Array]:
         rows = []
         for part in slices(texts):
             for s in shingle_sets(part, shingle):
-                keys, spare = part_keys(s, similarity)
                 # Two independent sums identify the set, so equal sets need no comparison.
                 rows.append({"n_shingles": len(s), "low": int(mixed(s).sum().view(np.int64)), "high": int(mixed(~s).sum().view(np.int64)),
-                             "bits": bit_sketch(s), "keys": keys.view(np.int64), "spare": spare})
+                             "bits": bit_sketch(s), "keys": part_keys(s, similarity).view(np.int64)})
             release_memory()
         return pa.array(rows, pa.struct([("n_shingles", pa.int64()), ("low", pa.int64()), ("high", pa.int64()),
-                                         ("bits", pa.list_(pa.int64())), ("keys", pa.list_(pa.int64())), ("spare", pa.list_(pa.int32()))]))
+                                         ("bits", pa.list_(pa.int64())), ("keys", pa.list_(pa.int64()))]))
 
     return sketched
 
@@ -150,13 +154,14 @@ def _verified(pairs: DataFrame, docs: DataFrame, shingle: int, similarity: int)
     return stored(joined.where(F.arrow_udf(_similar(similarity), "boolean")("left", "right")).select("a", "b"), "similar-pairs")
 
 
-def _agreeing(sets: DataFrame) -> DataFrame:
+def _agreeing(sets: DataFrame, similarity: int) -> DataFrame:
     """Rows (doc_id, key) of the parts in which different sets agree, without the most frequent ones of each set."""
-    parts = sets.select("doc_id", F.explode(F.arrays_zip("keys", "spare")).alias("part")).select(
-        "doc_id", F.col("part.keys").alias("key"), F.col("part.spare").alias("spare"))
+    parts = sets.select("doc_id", F.explode("keys").alias("key"))
     common = parts.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1")
-    place = F.row_number().over(Window.partitionBy("doc_id", F.col("spare") % 64).orderBy(F.desc("n"), "key"))
-    return stored(common.withColumn("place", place).where("place > int(spare / 64)").select("doc_id", "key"), "agreeing-parts")
+    band = F.col("key").bitwiseAND(BANDS - 1)
+    place = F.row_number().over(Window.partitionBy("doc_id", band).orderBy(F.desc("n"), "key"))
+    may_go = F.array(*[F.lit(left_out(b, similarity)) for b in range(BANDS)])
+    return stored(common.withColumn("place", place).where(F.col("place") > F.get(may_go, band.cast("int"))).select("doc_id", "key"), "agreeing-parts")
 
 
 def similar_components(docs: DataFrame, shingle: int = SHINGLE, similarity: int = SIMILARITY) -> DataFrame:
@@ -180,7 +185,7 @@ def similar_components(docs: DataFrame, shingle: int = SHINGLE, similarity: int
     repeats = stored(named.join(copied, digest).where("doc_id != first").select("doc_id", "first"), "repeats")
 
     sets = named.join(sent_if_small(repeats.select("doc_id").distinct()), "doc_id", "left_anti")
-    agreeing = _agreeing(sets)
+    agreeing = _agreeing(sets, similarity)
     originals = docs.join(sent_if_small(stored(agreeing.select("doc_id").distinct(), "candidates")), "doc_id", "left_semi")
     sketches = sets.select("doc_id", "n_shingles", "bits")
 
