@@ -4,7 +4,7 @@ import datetime as dt
 import json
 import logging
 
-from tidings.plans.history import daily_totals, load_arrival_day
+from tidings.plans.history import daily_totals, load_arrival_day, store_by_arrival_day
 from tidings.sources.tables import POST_LOG_SCHEMA
 from tidings.streaming import sentiment as jobs
 from tidings.streaming.jobs import UNTIL_CAUGHT_UP, latest_snapshot_rows, run_until_caught_up
@@ -36,8 +36,9 @@ def test_daily_totals_take_days_in_any_order_and_again(spark, tmp_path):
     first, second = dt.date(2024, 3, 1), dt.date(2024, 3, 2)
     for name, order in (("a", [first, second, None]), ("b", [None, second, dt.date(2024, 3, 3), first, second, first])):
         path = str(tmp_path / name)
+        by_day = store_by_arrival_day(tables.post_log, f"{path}-posts") if name == "b" else None
         for day in order:
-            load_arrival_day(tables, day, path)
+            load_arrival_day(tables, day, path, by_day)
         assert {tuple(r) for r in daily_totals(spark, path).collect()} == {
             (first, "NO", "Alpha", 0, 2, 0.0), (second, None, "Beta", 1, 2, 0.5)}
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,21 +16,33 @@ from tidings.plans.quality import utc_day
 from tidings.plans.sql_common import SCORED_POSTS_SQL, scored_over
 from tidings.session import run_folder
 from tidings.sources.snapshots import decode_payload
-from tidings.sources.tables import TableSet
+from tidings.sources.tables import POST_LOG_SCHEMA, TableSet
 
+#: Arrival days that a backfill loads side by side.
+LOADS_AT_ONCE = 4
 DAILY_SCHEMA = "day date, region string, topic string, polarity_sum bigint, n_posts bigint, arrival_day date"
 
 
-def load_arrival_day(tables: TableSet, arrival_day: dt.date | None, path: str) -> None:
+def store_by_arrival_day(posts: DataFrame, path: str) -> DataFrame:
+    """``posts`` in one folder for each UTC day of arrival, read back with the column ``arrival_day``."""
+    dated = posts.repartitionByRange("received_at").withColumn("arrival_day", utc_day(F.col("received_at")))
+    dated.write.partitionBy("arrival_day").parquet(path)
+    return posts.sparkSession.read.schema(f"{POST_LOG_SCHEMA}, arrival_day date").parquet(path)
+
+
+def load_arrival_day(tables: TableSet, arrival_day: dt.date | None, path: str, by_day: DataFrame | None = None) -> None:
     """Add the posts received on one UTC day to the daily totals below ``path``.
 
     The table keeps what each arrival day contributes to the days its posts
     were written on, in a partition of its own.  Loading a day again replaces
     its partition, so totals do not change, and days may be loaded in any order.
-    Without a day, posts of unknown arrival are loaded.
+    Without a day, posts of unknown arrival are loaded.  With ``by_day``, posts
+    as :func:`store_by_arrival_day` keeps them, only the day's own folder is read.
     """
     received = F.col("received_at")
-    if arrival_day is None:
+    if by_day is not None:
+        posts = by_day.where(F.col("arrival_day").isNull() if arrival_day is None else F.col("arrival_day") == F.lit(arrival_day))
+    elif arrival_day is None:
         posts = tables.post_log.where(received.isNull())
     else:
         start = (arrival_day - dt.date(1970, 1, 1)).days * 86400
@@ -50,10 +63,13 @@ def daily_totals(spark: SparkSession, path: str) -> DataFrame:
 def daily_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily totals per region and topic after loading every arrival day of the post log."""
     tables = TableSet(spark, tables_dir)
-    path = run_folder(spark, "daily_sentiment")
-    days = tables.post_log.select(utc_day(F.col("received_at")).alias("day")).distinct().collect()
-    for day in [r["day"] for r in days] or [None]:
-        load_arrival_day(tables, day, path)
+    folder = run_folder(spark, "daily_sentiment")
+    path = f"{folder}/totals"
+    by_day = store_by_arrival_day(tables.post_log, f"{folder}/posts")
+    days = [row["arrival_day"] for row in by_day.select("arrival_day").distinct().collect()] or [None]
+    with ThreadPoolExecutor(max_workers=LOADS_AT_ONCE) as pool:
+        # Each load writes a partition of its own, so several can run side by side.
+        list(pool.map(lambda day: load_arrival_day(tables, day, path, by_day), days))
     return daily_totals(spark, path)
 
 
