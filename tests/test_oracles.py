@@ -72,6 +72,8 @@ PAIRS = [
     (streams.national_line_stream, streams.NATIONAL_LINE_STREAM_SQL),
     (streams.top_hashtags, streams.TOP_HASHTAGS_SQL),
     (timelines.topic_share_timeline, timelines.TOPIC_SHARE_TIMELINE_SQL),
+    (insight.author_sentiment, insight.AUTHOR_SENTIMENT_SQL),
+    (insight.sentiment_shifts, insight.SENTIMENT_SHIFTS_SQL),
     (insight.scorer_comparison, insight.SCORER_COMPARISON_SQL),
     (replays.backfilled_sentiment_stream, replays.BACKFILLED_SENTIMENT_STREAM_SQL),
     (replays.replay_snapshots, replays.REPLAY_SNAPSHOTS_SQL),

@@ -50,9 +50,12 @@ def _typed(parsed: str, path: str, kinds: list[str], target: str) -> Column:
     return F.when(F.schema_of_variant(value).isin(kinds), F.try_variant_get(F.col(parsed), path, target))
 
 
-def decode_feed(feed: DataFrame, value_col: str = "value") -> DataFrame:
+def decode_feed(feed: DataFrame, value_col: str = "value", more: dict[str, str] | None = None) -> DataFrame:
     """Add ``accepted`` and the decoded post fields to every feed row.
 
+    ``more`` names further text fields with their paths, such as
+    ``{"author": "user.screen_name"}``.
+
     ``post_id`` is the top-level ``id`` when it is a JSON integer; ``text``,
     ``lang`` and ``user_location`` (``user.location``) are kept only when they
     are JSON strings.
@@ -63,6 +66,7 @@ def decode_feed(feed: DataFrame, value_col: str = "value") -> DataFrame:
         _typed("_json", "$[0].text", ["STRING"], "string").alias("text"),
         _typed("_json", "$[0].lang", ["STRING"], "string").alias("lang"),
         _typed("_json", "$[0].user.location", ["STRING"], "string").alias("user_location"),
+        *[_typed("_json", f"$[0].{path}", ["STRING"], "string").alias(name) for name, path in (more or {}).items()],
     )
     return decoded.withColumn("accepted", F.col("text").isNotNull())
 
