@@ -6,6 +6,7 @@ import os
 import pickle
 import re
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -218,11 +219,35 @@ def test_license_alignment():
 @pytest.mark.parametrize("page, text", [
     ("<nav><a href=/>Home</a></nav><article><h1>T &amp; x</h1><p>One  <b>two</b>\nthree<p>Four.</article><footer>(c)</footer>", "T & x\nOne two three\nFour."),
     ('<main><p>Body text.</p><div class="comments"><p>Nice!</p></div><script>var a="</p>";</script></main><aside>More</aside>', "Body text."),
+    ("<div class='layout has-sidebar'><h1>Title</h1><p>Body text.</p><div class=sidebar>More</div></div>", "Title\nBody text."),
+    ("<article class='post has-comments'><p>Body text.</p></article>", "Body text."),
+    ("<div class='columns sidebar-left'><h1>Title</h1><p>Body text of some words.</p></div><div class=comments>So nice</div>",
+     "Title\nBody text of some words."),
+    ("<form action=/><h1>Title</h1><p>Body text.</p></form><div class=legal>(c)</div>", "Title\nBody text."),
+    ("<article><p>Short.</p><h2><a href=/x>A linked headline</a></h2><ul><li><a>One</a><li><a>Two</a></ul></article>",
+     "Short.\nA linked headline\nOne\nTwo"),
+    ("<article><h2 id='legal'>Legal matters</h2><p>Body text.</p><p class=advert>Buy!<p>End.</article>", "Legal matters\nBody text.\nEnd."),
+    ("<article><span class=share>Share <span>now</span> or never</span><p>Body.</article>", "Body."),
     ("<ul><li><a>x</a></li></ul>", ""), ("", ""), (None, "")])
 def test_main_text(page, text):
     assert html_text.main_text(page or "", html_text.labelled_tree()) == text
 
 
+@pytest.mark.parametrize("page", ["<a " * 300_000, "<div>" * 100_000 + "x", "<div>" * 50_000 + "</p>" * 50_000, '<a =">" ' * 50_000])
+def test_unclosed_markup_takes_linear_time(page):
+    start = time.process_time()
+    html_text.main_text(page, html_text.labelled_tree())
+    assert time.process_time() - start < 5  # one that grows with the square takes minutes
+
+
+def test_page_texts_of_repeated_null_and_no_rows(spark):
+    page = "<article><p>" + "word " * 50_000 + "</article>"
+    pages = spark.createDataFrame([(1, page), (1, page), (2, None)], "page_id int, html string")
+    texts = pages.select("page_id", html_text.extracted(F.col("html")).alias("text"))
+    assert sorted((r.page_id, r.text) for r in texts.collect()) == [(1, page[12:-11])] * 2 + [(2, "")]
+    assert texts.limit(0).count() == 0
+
+
 def test_operators_take_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert quality_rules.keep_sound_documents(empty).count() == 0
