@@ -134,6 +134,38 @@ def test_repeated_passages_stay_once(docs, rows):
     assert found[0].text == texts[0] and found[40].text == "" and passage in found[50].text
 
 
+def test_removed_sentences_are_those_of_repeated_windows(docs, rows):
+    size = repeated_passages.RUN_WORDS
+    words = {i: (t or "").split() for i, t, *_ in rows}
+    count, first = Counter(), {}
+    for i, w in words.items():
+        count.update(tuple(w[k : k + size]) for k in range(len(w) - size + 1))
+        for k in range(len(w) - 2 * size + 1):
+            first.setdefault(tuple(w[k : k + 2 * size]), i)
+    for i, r in by_id(repeated_passages.remove_repeated_passages(docs)).items():
+        kept, at, w = r.text, 0, words[i]
+        for part in repeated_passages.sentences(rows[i][1] or ""):
+            end = at + len(part.split())
+            around = range(max(0, end - 2 * size), min(at, len(w) - 2 * size) + 1)
+            if kept.startswith(part):
+                kept = kept[len(part) :]
+                assert at == end or all(first[tuple(w[k : k + 2 * size])] == i for k in around)  # no earlier document has it
+            elif end - at <= size:
+                assert any(count[tuple(w[k : k + size])] > 1 for k in range(max(0, end - size), at + 1))
+            at = end
+        assert kept == ""
+
+
+def test_passages_are_found_in_mid_sentence(spark):
+    # 54 invented words whose three whole sentences hold 22.
+    passage = " ".join(f"p{i}" + "." * (i in (15, 22, 30, 37)) for i in range(54))
+    own = lambda name: " ".join(f"{name}{i}" for i in range(40))
+    docs = spark.createDataFrame([(i, f"{own(n)} {passage} {own(n + 'x')}.") for i, n in enumerate("abc")], "doc_id int, text string")
+    texts = {i: r.text for i, r in by_id(repeated_passages.remove_repeated_passages(docs)).items()}
+    assert passage in texts[0] and all("p15." in texts[i] and "p38 " in texts[i] for i in (1, 2))
+    assert not any(f"p{k}" in texts[i].replace(".", "").split() for i in (1, 2) for k in range(16, 38))
+
+
 def test_packing_is_a_round_trip(docs, rows):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     placed = packing.pack_documents(docs, file).toPandas()

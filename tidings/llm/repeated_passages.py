@@ -1,9 +1,12 @@
 """Removal of passages that repeat across documents, by runs of sentences.
 
-From every sentence a run reaches forward, and another one back, until it holds
-enough words; a long sentence is a run of its own.  Runs are hashed and joined
-over the whole corpus.  The first place of each run stays, and a sentence that
-lies in any later copy of a run goes.
+From the start of every sentence a run reaches forward, and from its end
+another one back, over a fixed number of words; the sentence where a run stops
+may be cut.  A longer sentence is a run of its own.  So every whole sentence of
+a passage of twice that length lies in a run inside the passage, wherever the
+passage begins and ends.  Runs are hashed and joined over the whole corpus.
+The first place of each run stays, and a sentence that lies whole in any later
+copy of a run goes.
 """
 
 from __future__ import annotations
@@ -18,10 +21,10 @@ from pyspark.sql import functions as F
 
 from tidings.llm.frames import documents, stored
 
-#: Least words in a run, about half of the shortest passage that counts as repeated.
+#: Words in a run, half of the shortest passage that counts as repeated.
 RUN_WORDS = 25
 #: A sentence with the white space after it.
-SENTENCE = re.compile(r"[^\n]+?(?:[.!?]+(?=\s)\s*|\n\s*|\Z)|\s+")
+SENTENCE = re.compile(r"[^\n]+?(?:(?<=[.!?])\s+|\n\s*|\Z)|\s+")
 
 
 def sentences(text: str) -> list[str]:
@@ -30,17 +33,17 @@ def sentences(text: str) -> list[str]:
 
 
 def runs(text: str) -> dict[str, np.ndarray]:
-    """Distinct runs of a text: hash, first sentence and the one after the last; equal runs keep their order."""
-    parts = [" ".join(s.split()) for s in sentences(text)]
-    words = np.concatenate([[0], np.cumsum([s.count(" ") + 1 if s else 0 for s in parts])]).astype(np.int64)
-    n = len(parts)
-    first = np.arange(n)
-    ahead = np.searchsorted(words, words[:-1] + RUN_WORDS)  # first end with enough words
-    back = np.searchsorted(words, words[1:] - RUN_WORDS, side="right") - 1
-    spans = {(int(a), int(b)) for a, b in zip(first, ahead) if b <= n} | {(int(a), int(b) + 1) for a, b in zip(back, first) if a >= 0}
-    spans = sorted(spans)
-    return {"run": np.array([xxhash.xxh3_64_intdigest(" ".join(parts[a:b])) for a, b in spans], np.uint64).view(np.int64),
-            "start": np.array([a for a, _ in spans], np.int32), "end": np.array([b for _, b in spans], np.int32)}
+    """Distinct runs of a text: hash, first whole sentence and the one after the last whole one."""
+    parts = [s.split() for s in sentences(text)]
+    words = [w for part in parts for w in part]
+    ends = np.cumsum([0, *map(len, parts)])  # sentence i has the words ends[i]:ends[i + 1]
+    from_start, to_end = ends[:-1], ends[1:]
+    length = np.maximum(to_end - from_start, RUN_WORDS)
+    spans = np.unique(np.concatenate([np.stack([from_start, from_start + length], 1), np.stack([to_end - length, to_end], 1)]), axis=0)
+    spans = spans[(spans[:, 0] >= 0) & (spans[:, 1] <= len(words))]
+    first, after = np.searchsorted(ends, spans[:, 0]), np.searchsorted(ends, spans[:, 1], side="right") - 1
+    return {"run": np.array([xxhash.xxh3_64_intdigest(" ".join(words[a:b])) for a, b in spans.tolist()], np.uint64).view(np.int64),
+            "start": first.astype(np.int32), "end": after.astype(np.int32)}
 
 
 def _runs(texts: pa.Array) -> pa.Array:
@@ -65,7 +68,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     Order of places is by document id, then by the text's hash and position.
     Repeated rows count as one document and lose the same sentences.  A null
-    text is empty.
+    text is empty.  A sentence that a passage holds only in part stays.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.hash("text").alias("version"))
     spans = F.arrow_udf(_runs, "struct<run:array<bigint>,start:array<int>,end:array<int>>")("text")
