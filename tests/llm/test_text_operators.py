@@ -240,11 +240,39 @@ def test_secrets_are_confirmed_by_structure(spark):
     assert masked[2].text == noise and masked[6].text is None and masked[0].n_chars == len(masked[0].text)
 
 
+GNU_NOTICE = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License as "
+              "published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+BSD_TEXT = ("Redistribution and use in source and binary forms, with or without modification, are permitted. 2. Redistributions in binary form must "
+            "reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
+            "materials provided with the distribution. {}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS")
+BSD_THIRD = ("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from "
+             "this software without specific prior written permission. ")
+
+
+@pytest.mark.parametrize("text, found", [
+    ("Licensed under the MIT License", "MIT"), ("Released under the MPL 2.0.", "MPL-2.0"), ("Available under CC BY-SA 4.0.", "CC-BY-SA-4.0"),
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "CC-BY-4.0"),
+    ("This work is licensed under the GNU General Public License, version 3.", "GPL-3.0"),
+    ("# SPDX-License-Identifier: LGPL-2.1-or-later", "LGPL-2.1"),
+    ("under law, under the MIT License, and the license of others", "MIT"),
+    (GNU_NOTICE.format("", 2), "GPL-2.0"), (GNU_NOTICE.format("", 3), "GPL-3.0"), (GNU_NOTICE.format("Lesser ", 3), "LGPL-3.0"),
+    (BSD_TEXT.format(""), "BSD-2-Clause"), (BSD_TEXT.format(BSD_THIRD), "BSD-3-Clause"),
+    ("Under the license of the house, MIT students may redistribute it.", ""), ("The license of this work is not known.", ""),
+    ("", ""), (None, "")])
+def test_licenses_are_told_apart(spark, text, found):
+    docs = spark.createDataFrame([(1, text), (1, text)], "doc_id int, text string")
+    names = docs.select(F.array_join(licenses.license_notices(F.col("text")).getField("license"), ",").alias("names"))
+    assert [r.names for r in names.collect()] == [found, found] and names.limit(0).count() == 0
+
+
+def test_changed_notice_in_a_long_text(spark):
+    notice = next(n.text for n in licenses.LONG_NOTICES if n.license == "MIT")
+    changed = "word " * 30_000 + notice.replace("free of charge, ", "").replace("sell", "resell") + " More text."
+    (row,) = spark.createDataFrame([(changed,)], "text string").select(F.inline(licenses.license_notices(F.col("text")))).collect()
+    assert (row.license, row.start_word) == ("MIT", 30_000) and 0.9 < row.coverage < 1
+
+
 def test_license_alignment():
-    notice = licenses.NOTICES["MIT"][1]
-    changed = "Some text first. " + notice.replace("free of charge, ", "").replace("sell", "resell") + " More text."
-    assert [m["license"] for m in licenses.find_notices(changed)] == ["MIT"]
-    assert licenses.find_notices("The license of this work is not known.") == []
     assert licenses.align("a b c d".split(), "a x c d".split()) == [(0, 0), (2, 2), (3, 3)]
 
 
