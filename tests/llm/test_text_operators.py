@@ -70,6 +70,14 @@ def test_quality_counts_and_columns(docs, rows):
     assert quality_rules.keep_sound_documents(docs).columns == docs.columns
 
 
+@pytest.mark.parametrize("others", [10, 150, 300])
+def test_texts_full_of_symbols_are_rejected_in_tables_of_any_size(spark, others):
+    text = lambda i, end: " ".join(f"word{i}x{k}{end}" for k in range(60))
+    rows = [(i, text(i, ""), "en", "a") for i in range(others)] + [(-1, text(0, "###"), "en", "a"), (-2, text(0, "###"), None, None), (-3, None, "en", "b")]
+    found = by_id(quality_rules.quality_report(spark.createDataFrame(rows, "doc_id int, text string, lang string, source string")))
+    assert sorted(i for i, r in found.items() if not r.kept) == [-3, -2, -1]
+
+
 def test_components_equal_all_pairs(docs, rows):
     sets = {}
     for i, text, *_ in rows:

@@ -4,8 +4,9 @@ Each text gets a few counts.  A text with too few words, or mostly repeated
 ones, fails outright.  The other rules compare ratios of the counts with what
 is usual for the text's language and source: mergeable quantile sketches (KLL)
 give the quartiles of each ratio per group, and a text is rejected when a ratio
-lies far outside them.  A group too small to judge takes the thresholds of its
-language, or of the whole corpus, whose sketches are merged from the groups'.
+lies far outside them.  The fewer texts a group has, the more its thresholds
+lean on those of its language, and these on the whole corpus's, whose sketches
+are merged from the groups'.
 
 Everything runs as DataFrame functions.
 """
@@ -31,12 +32,14 @@ class QualityRules:
     ``fence`` is the distance from the nearer quartile, in interquartile
     ranges, beyond which a ratio is unusual; ``slack`` is the least distance of
     each ratio, so that a group of nearly equal texts does not reject the rest.
+    The thresholds of the larger group weigh as much as ``lean`` texts of the
+    smaller one.
     """
 
     min_words: int = 20
     max_repeat_percent: int = 30
     fence: float = 4.0
-    min_group: int = 200
+    lean: int = 200
     sketch_k: int = 800
 
 
@@ -123,13 +126,20 @@ def thresholds(counted: DataFrame, rules: QualityRules) -> DataFrame:
             far = F.greatest(F.lit(slack), rules.fence * (q3 - q1))
             bounds += [(q1 - far if low_too else F.lit(float("-inf"))).alias(f"{name}_from"), (q3 + far).alias(f"{name}_to")]
         keys = [c for c in ("lang", "source") if c in df.columns]
-        return df.select(*keys, F.when(F.col("n") >= rules.min_group, F.struct(*bounds)).alias(alias))
+        return df.select(*keys, F.struct("n", *bounds).alias(alias))
+
+    def leaning(own: Column, larger: Column) -> Column:
+        """Bounds of a group, drawn towards those of the larger group around it; the latter's where the group has no sound text."""
+        n = F.coalesce(own["n"], F.lit(0))
+        return F.struct(*[((n * F.coalesce(own[c], larger[c]) + rules.lean * larger[c]) / (n + rules.lean)).alias(c)
+                          for name in RATIOS for c in (f"{name}_from", f"{name}_to")])
 
     everywhere = counted.select("lang", "source").distinct()
     return (everywhere.join(ranges(groups, "own"), ["lang", "source"], "left")
             .join(ranges(merged("lang"), "of_lang"), "lang", "left")
             .join(ranges(merged(), "of_all"), how="left")
-            .select("lang", "source", F.coalesce("own", "of_lang", "of_all").alias("ranges")))
+            .withColumn("of_lang", leaning(F.col("of_lang"), F.col("of_all")))
+            .select("lang", "source", leaning(F.col("own"), F.col("of_lang")).alias("ranges")))
 
 
 def judged(docs: DataFrame, rules: QualityRules = QualityRules(), keep: list[str] | None = None) -> tuple[DataFrame, str]:
