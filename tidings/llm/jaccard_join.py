@@ -72,6 +72,8 @@ def left_out(band: int, similarity: int = SIMILARITY) -> int:
 def part_keys(shingles: np.ndarray, similarity: int = SIMILARITY) -> np.ndarray:
     """Parities of one set's parts, hashed with band and part; the last 6 bits are the band.
 
+    Keys take 7 of 8 bytes, which makes shuffles smaller.  Unlike parts with
+    equal keys only add candidates, which are verified.
     In a band that two similar sets share, more parts agree than may be left out.
     """
     size = len(shingles)
@@ -88,7 +90,7 @@ def part_keys(shingles: np.ndarray, similarity: int = SIMILARITY) -> np.ndarray:
         parity = np.zeros(int(parts), np.uint64)
         parity[filled.astype(np.int64)] = np.bitwise_xor.reduceat(mixed(shingles[order]), starts)
         hashes = mixed(parity + mixed(np.arange(parts, dtype=np.uint64) + np.uint64(b << 32)))
-        keys.append(hashes & ~np.uint64(BANDS - 1) | np.uint64(b))
+        keys.append(hashes >> np.uint64(8) & ~np.uint64(BANDS - 1) | np.uint64(b))
     return np.concatenate(keys)
 
 
