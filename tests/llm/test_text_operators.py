@@ -148,6 +148,25 @@ def test_removed_sentences_are_those_of_repeated_windows(docs, rows):
     count, first = Counter(), {}
     for i, w in words.items():
         count.update(tuple(w[k : k + size]) for k in range(len(w) - size + 1))
+def test_near_copies_of_a_crowded_key_stay_a_few_rows_each(spark, monkeypatch):
+    """Invented texts that differ in one number each, whose long strings before and behind it all repeat."""
+    rows, store = {}, repeated_strings.stored
+
+    def counted(df, name):
+        kept = store(df, name)
+        rows[name] = max(rows.get(name, 0), kept.count())
+        return kept
+
+    monkeypatch.setattr(repeated_strings, "stored", counted)
+    monkeypatch.setattr(repeated_strings, "KEY_BYTES", 2000)
+    around = [" ".join(f"{side}{i * i}" for i in range(120)) for side in ("before", "behind")]
+    docs = spark.createDataFrame([(i, f"{around[0]} {i:06d} {around[1]}") for i in range(1000, 1200)], "doc_id long, text string")
+    found = repeated_strings.remove_repeated_strings(docs).collect()
+    assert len(found) == 200 and all(r.n_bytes - r.n_removed <= 6 for r in found)
+    assert rows["divided-sections"] <= 200 * 40
+
+
+
         for k in range(len(w) - 2 * size + 1):
             first.setdefault(tuple(w[k : k + 2 * size]), i)
     for i, r in by_id(repeated_passages.remove_repeated_passages(docs)).items():
