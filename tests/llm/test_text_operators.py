@@ -9,6 +9,7 @@ import random
 import time
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -111,6 +112,20 @@ def test_different_texts_with_one_id_all_stay(spark):
     assert jaccard_join.keep_one_per_component(docs).where("doc_id is null").count() == 2
 
 
+def test_part_keys_of_long_texts_are_not_stored(spark, monkeypatch):
+    sizes, store = {}, jaccard_join.stored
+
+    def measured(df, name):
+        kept = store(df, name)
+        sizes[name] = sum(Path(f.removeprefix("file:")).stat().st_size for f in kept.inputFiles())
+        return kept
+
+    monkeypatch.setattr(jaccard_join, "stored", measured)
+    docs = spark.range(20).selectExpr("id as doc_id", "concat_ws(' ', transform(sequence(1, 20000), i -> hex(hash(id, i)))) as text")
+    assert jaccard_join.similar_components(docs).where("doc_id = component_id").count() == 20
+    assert sum(sizes.values()) < 100_000  # the texts have 3.5 MB
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(60).selectExpr("id as a", "id + 1 as b").union(spark.createDataFrame([(90, 80)], "a long, b long"))
     found = {r.node: r.component for r in components(links).collect()}
@@ -133,21 +148,6 @@ def test_repeated_strings_equal_all_windows(docs, rows, monkeypatch, key_bytes):
         assert (r.n_removed, r.n_spans) == (gone.sum(), (np.diff(gone.astype(int), prepend=0) == 1).sum())
 
 
-def test_repeated_passages_stay_once(docs, rows):
-    found = by_id(repeated_passages.remove_repeated_passages(docs))
-    assert len(found) == len(rows)
-    texts = {i: t or "" for i, t, *_ in rows}
-    assert all("".join(repeated_passages.sentences(t)) == t for t in texts.values())
-    passage = texts[50].split(".\n")[-1]  # the first document that ends in its own words stays whole
-    assert found[0].text == texts[0] and found[40].text == "" and passage in found[50].text
-
-
-def test_removed_sentences_are_those_of_repeated_windows(docs, rows):
-    size = repeated_passages.RUN_WORDS
-    words = {i: (t or "").split() for i, t, *_ in rows}
-    count, first = Counter(), {}
-    for i, w in words.items():
-        count.update(tuple(w[k : k + size]) for k in range(len(w) - size + 1))
 def test_near_copies_of_a_crowded_key_stay_a_few_rows_each(spark, monkeypatch):
     """Invented texts that differ in one number each, whose long strings before and behind it all repeat."""
     rows, store = {}, repeated_strings.stored
@@ -167,6 +167,21 @@ def test_near_copies_of_a_crowded_key_stay_a_few_rows_each(spark, monkeypatch):
 
 
 
+def test_repeated_passages_stay_once(docs, rows):
+    found = by_id(repeated_passages.remove_repeated_passages(docs))
+    assert len(found) == len(rows)
+    texts = {i: t or "" for i, t, *_ in rows}
+    assert all("".join(repeated_passages.sentences(t)) == t for t in texts.values())
+    passage = texts[50].split(".\n")[-1]  # the first document that ends in its own words stays whole
+    assert found[0].text == texts[0] and found[40].text == "" and passage in found[50].text
+
+
+def test_removed_sentences_are_those_of_repeated_windows(docs, rows):
+    size = repeated_passages.RUN_WORDS
+    words = {i: (t or "").split() for i, t, *_ in rows}
+    count, first = Counter(), {}
+    for i, w in words.items():
+        count.update(tuple(w[k : k + size]) for k in range(len(w) - size + 1))
         for k in range(len(w) - 2 * size + 1):
             first.setdefault(tuple(w[k : k + 2 * size]), i)
     for i, r in by_id(repeated_passages.remove_repeated_passages(docs)).items():

@@ -42,7 +42,7 @@ SPARE = 0.25
 BANDS = 64
 #: Numbers of 64 bits in the short sketch.
 SKETCH = 8
-SKETCHED = "struct<n_shingles:bigint,low:bigint,high:bigint,bits:array<bigint>,keys:array<bigint>>"
+SKETCHED = "struct<n_shingles:bigint,low:bigint,high:bigint,bits:array<bigint>>"
 
 
 def shingle_sets(texts: pa.Array, shingle: int = SHINGLE) -> list[np.ndarray]:
@@ -100,21 +100,31 @@ def bit_sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(np.bincount(place.astype(np.int64), minlength=64 * SKETCH) & 1 == 1).view(np.int64)
 
 
-def _sketched(shingle: int, similarity: int) -> Callable[[pa.Array], pa.Array]:
+def _sketched(shingle: int) -> Callable[[pa.Array], pa.Array]:
     def sketched(texts: pa.Array) -> pa.Array:
         rows = []
         for part in slices(texts):
             for s in shingle_sets(part, shingle):
                 # Two independent sums identify the set, so equal sets need no comparison.
                 rows.append({"n_shingles": len(s), "low": int(mixed(s).sum().view(np.int64)), "high": int(mixed(~s).sum().view(np.int64)),
-                             "bits": bit_sketch(s), "keys": part_keys(s, similarity).view(np.int64)})
+                             "bits": bit_sketch(s)})
             release_memory()
-        return pa.array(rows, pa.struct([("n_shingles", pa.int64()), ("low", pa.int64()), ("high", pa.int64()),
-                                         ("bits", pa.list_(pa.int64())), ("keys", pa.list_(pa.int64()))]))
+        return pa.array(rows, pa.struct([("n_shingles", pa.int64()), ("low", pa.int64()), ("high", pa.int64()), ("bits", pa.list_(pa.int64()))]))
 
     return sketched
 
 
+def _keys(shingle: int, similarity: int) -> Callable[[pa.Array], pa.Array]:
+    def keys(texts: pa.Array) -> pa.Array:
+        rows = []
+        for part in slices(texts):
+            rows += [part_keys(s, similarity).view(np.int64) for s in shingle_sets(part, shingle)]
+            release_memory()
+        return pa.array(rows, pa.list_(pa.int64()))
+
+    return keys
+
+
 def _packed_set(shingle: int) -> Callable[[pa.Array], pa.Array]:
     def packed(texts: pa.Array) -> pa.Array:
         sets = []
@@ -156,9 +166,13 @@ def _verified(pairs: DataFrame, docs: DataFrame, shingle: int, similarity: int)
     return stored(joined.where(F.arrow_udf(_similar(similarity), "boolean")("left", "right")).select("a", "b"), "similar-pairs")
 
 
-def _agreeing(sets: DataFrame, similarity: int) -> DataFrame:
-    """Rows (doc_id, key) of the parts in which different sets agree, without the most frequent ones of each set."""
-    parts = sets.select("doc_id", F.explode("keys").alias("key"))
+def _agreeing(docs: DataFrame, shingle: int, similarity: int) -> DataFrame:
+    """Rows (doc_id, key) of the parts in which different sets agree, without the most frequent ones of each set.
+
+    The keys of all parts take about as much room as the texts, so they go
+    straight from the texts into the shuffle and are not stored before it.
+    """
+    parts = docs.select("doc_id", F.explode(F.arrow_udf(_keys(shingle, similarity), "array<bigint>")("text")).alias("key"))
     common = parts.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1")
     band = F.col("key").bitwiseAND(BANDS - 1)
     place = F.row_number().over(Window.partitionBy("doc_id", band).orderBy(F.desc("n"), "key"))
@@ -179,15 +193,16 @@ def similar_components(docs: DataFrame, shingle: int = SHINGLE, similarity: int
     if shingle < 1 or not 1 <= similarity <= 100:
         raise ValueError("shingle must be at least 1 and similarity from 1 to 100")
     docs = docs.select(F.col("doc_id"), "text")
-    found = stored(docs.select("doc_id", F.arrow_udf(_sketched(shingle, similarity), SKETCHED)("text").alias("s")).select("doc_id", "s.*"), "sketches")
+    found = stored(docs.select("doc_id", F.arrow_udf(_sketched(shingle), SKETCHED)("text").alias("s")).select("doc_id", "s.*"), "sketches")
     named = found.where("doc_id is not null and n_shingles > 0")
     digest = ["n_shingles", "low", "high"]
     firsts = stored(named.groupBy(*digest).agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")), "distinct-sets")
     copied = stored(firsts.where("copies > 1"), "copied-sets")
     repeats = stored(named.join(copied, digest).where("doc_id != first").select("doc_id", "first"), "repeats")
 
-    sets = named.join(sent_if_small(repeats.select("doc_id").distinct()), "doc_id", "left_anti")
-    agreeing = _agreeing(sets, similarity)
+    repeated = sent_if_small(stored(repeats.select("doc_id").distinct(), "repeated-ids"))
+    sets = named.join(repeated, "doc_id", "left_anti")
+    agreeing = _agreeing(docs.where("doc_id is not null").join(repeated, "doc_id", "left_anti"), shingle, similarity)
     originals = docs.join(sent_if_small(stored(agreeing.select("doc_id").distinct(), "candidates")), "doc_id", "left_semi")
     sketches = sets.select("doc_id", "n_shingles", "bits")
 
