@@ -12,7 +12,7 @@ from tidings.plans import insight, national
 from tidings.sources.tables import POST_LOG_SCHEMA, TableSet
 from tidings.streaming import replay
 from tidings.streaming import sentiment as jobs
-from tidings.streaming.arrivals import arrival_stream, write_arrival_log
+from tidings.streaming.arrivals import DAY_SECONDS, ArrivalSource, arrival_stream, write_arrival_log
 from tidings.streaming.jobs import AT_ONCE, latest_snapshot_rows, read_snapshots, run_all_batches
 from tidings.streaming.state import latest_stored_batch, state_report
 
@@ -62,6 +62,18 @@ def test_each_batch_holds_one_interval_of_arrivals_and_a_restart_goes_on(spark,
     assert texts_by_batch(spark, tmp_path, log) == {}
 
 
+def test_one_interval_is_read_by_many_tasks(spark, tmp_path):
+    log = str(tmp_path / "log")
+    posts = spark.range(100_000).selectExpr(
+        "id as post_id", "timestamp '2026-09-07 03:00:00' as ts", "sha2(string(id), 512) as text", "'en' as lang",
+        "string(null) as user_location", "timestamp_seconds(1788750000 + id % 3600) as received_at")
+    write_arrival_log(posts, log)
+    reader = ArrivalSource({"path": log, "seconds": str(DAY_SECONDS)}).streamReader(posts.schema)
+    parts = reader.partitions(reader.initialOffset(), reader.latestOffset())
+    rows = [sum(batch.num_rows for batch in reader.read(part)) for part in parts]
+    assert sum(rows) == 100_000 and max(rows) <= 25_000
+
+
 @pytest.mark.parametrize("start", [at(0), at(1, 30), at(4), at(23)])
 def test_backfill_and_stream_add_up_wherever_they_meet(spark, tmp_path, start):
     topics, lexicon, folder = make_topics(spark), make_lexicon(spark), str(tmp_path)

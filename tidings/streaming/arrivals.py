@@ -31,6 +31,8 @@ ARRIVED = "arrived_us"
 #: Before every arrival; the arrival of rows that have none.
 BEGINNING = -(1 << 62)
 DAY_SECONDS = 86_400
+#: Size of a row group in an arrival log.  One task reads one row group, so small ones spread an interval over the cluster.
+ROW_GROUP_BYTES = 2 << 20
 
 
 @dataclass
@@ -125,7 +127,8 @@ class ArrivalSource(DataSource):
 def write_arrival_log(rows: DataFrame, path: str) -> None:
     """Store ``rows`` by ``received_at``; rows without one count as the first to arrive."""
     arrived = F.coalesce(F.unix_micros("received_at"), F.lit(BEGINNING))
-    rows.withColumn(ARRIVED, arrived).repartitionByRange(ARRIVED).sortWithinPartitions(ARRIVED).write.parquet(path)
+    (rows.withColumn(ARRIVED, arrived).repartitionByRange(ARRIVED).sortWithinPartitions(ARRIVED)
+     .write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path))
 
 
 def arrival_stream(spark: SparkSession, path: str, schema: str, seconds: int = DAY_SECONDS) -> DataFrame:
